@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliocrop.operators import analytics, indices, merge, quality, rollups
+from heliocrop.operators import analytics, fetchlog, indices, merge, payloads, quality, rollups
+from heliocrop.plans import ingest
 from heliocrop.plans import weather_tables as wt
 from heliocrop.session import checkpoint_root, work_path
+from heliocrop.sources import archive, requests
+from heliocrop.sources import staging as staging_io
 from heliocrop.sources.tables import read_table
 
 SITE = ("site_id",)
@@ -178,3 +181,114 @@ def weather_tables_daily_latest(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_sun_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed daily sun table: one current row per site and date."""
     return merge.current_daily_sun(read_table(spark, data_dir, "daily_sun"))
+
+
+# --- the fetch log, the extract and the refresh --------------------------------------
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "archive_responses")
+
+
+def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One archive request per site and calendar year, with the full request URL."""
+    return requests.request_plan(
+        read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "weather_variables")
+    )
+
+
+def fetch_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged request: attempts, final status, result and the retry waits required."""
+    return fetchlog.fetch_outcome(_responses(spark, data_dir))
+
+
+def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine list of status-200 bodies that cannot be ingested, with the reason."""
+    return ingest.rejected_payloads(_responses(spark, data_dir))
+
+
+def ingest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed hourly rows flattened from every accepted body."""
+    return ingest.ingest_hourly(_responses(spark, data_dir))
+
+
+def ingest_daily_sun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sun rows flattened from every accepted body."""
+    return ingest.ingest_daily_sun(_responses(spark, data_dir))
+
+
+def resume_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned site-years that still lack an accepted body, with what was tried."""
+    plan = requests.request_plan(
+        read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "weather_variables")
+    )
+    judged = payloads.judge(_responses(spark, data_dir))
+    return fetchlog.resume_requests(plan, judged)
+
+
+def _extract_paths(spark: SparkSession) -> ingest.ExtractPaths:
+    root = work_path(spark, "extract")
+    return ingest.ExtractPaths(
+        quarantine=f"{root}/quarantine",
+        hourly_archive=f"{root}/archive/hourly",
+        daily_archive=f"{root}/archive/daily",
+        hourly_staging=f"{root}/staging/hourly",
+        daily_staging=f"{root}/staging/daily",
+    )
+
+
+def extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the whole extract (quarantine, archive, staging); returns per-request outcomes."""
+    return ingest.extract_job(_responses(spark, data_dir), _extract_paths(spark))
+
+
+def archive_upsert_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the hourly site-year archive (latest accepted body wins); returns it read back."""
+    path = work_path(spark, "hourly-archive")
+    judged = payloads.accepted_only(_responses(spark, data_dir))
+    archive.write_archive(ingest.upserted_rows(judged, "hourly"), path)
+    return ingest.read_hourly_archive(spark, path)
+
+
+def archive_upsert_daily_sun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the daily sun site-year archive (latest accepted body wins); returns it read back."""
+    path = work_path(spark, "daily-archive")
+    judged = payloads.accepted_only(_responses(spark, data_dir))
+    archive.write_archive(ingest.upserted_rows(judged, "daily"), path)
+    return ingest.read_daily_archive(spark, path)
+
+
+def _refresh(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    root = work_path(spark, "refresh")
+    paths = ingest.RefreshPaths(
+        quarantine=f"{root}/quarantine",
+        hourly_archive=f"{root}/archive/hourly",
+        daily_archive=f"{root}/archive/daily",
+        published=f"{root}/published",
+    )
+    return ingest.refresh(_responses(spark, data_dir), paths, SITE)
+
+
+def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rerunnable whole job; returns the published daily table."""
+    return spark.read.parquet(_refresh(spark, data_dir)["daily"])
+
+
+def refresh_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job; returns the published monthly table."""
+    return spark.read.parquet(_refresh(spark, data_dir)["monthly"])
+
+
+def refresh_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job; returns the published seasonal table."""
+    return spark.read.parquet(_refresh(spark, data_dir)["seasonal"])
+
+
+def stage_append_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows plus the accepted rows of the logged bodies, written as the new staging table."""
+    staged = _hourly(spark, data_dir)
+    judged = payloads.accepted_only(_responses(spark, data_dir))
+    new_rows = staging_io.staging_hourly_rows(payloads.flatten_hourly(judged, carry=("fetched_at",)))
+    path = work_path(spark, "hourly-staging")
+    staging_io.union_batches(staged, new_rows.select(*staged.columns)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,10 +22,18 @@ SHARED = {
     "rolled": "operators/raw_daily_aggregates",
     "sun": "operators/current_daily_sun_rows",
     "current_hours": "operators/current_staged_hours",
+    "judged": "operators/judged_responses",
+    "flat_hourly": "operators/flat_hourly_rows",
+    "flat_daily": "operators/flat_daily_rows",
 }
 
 # Which shared results a shared result itself reads.
-_SHARED_NEEDS = {"monthly": ["daily"], "seasonal": ["daily"]}
+_SHARED_NEEDS = {
+    "monthly": ["daily"],
+    "seasonal": ["daily"],
+    "flat_hourly": ["judged"],
+    "flat_daily": ["judged"],
+}
 
 _NEEDS = re.compile(r"^--\s*needs:\s*(.+)$", re.MULTILINE)
 
@@ -53,18 +61,20 @@ def _ordered(needs: list[str]) -> list[str]:
     return out
 
 
-def compose(path: str, extra: dict[str, str] | None = None) -> str:
+def compose(path: str, inputs: dict[str, str] | None = None) -> str:
     """The statement of ``path`` with its shared results prepended as CTEs.
 
-    ``extra`` maps further CTE names to statements (placed before the body).
+    ``inputs`` maps names to statements placed first; a name equal to a table
+    name (``hourly_obs``) runs the whole statement over that result instead.
     """
     text = read_sql(path)
-    ctes = [(n, _body(read_sql(SHARED[n]))) for n in _ordered(_needs(text))]
-    ctes += list((extra or {}).items())
+    ctes = list((inputs or {}).items())
+    ctes += [(n, _body(read_sql(SHARED[n]))) for n in _ordered(_needs(text))]
+    # Shared results are computed once (DuckDB would otherwise inline them per use).
     body = _body(text)
     if not ctes:
         return body
-    head = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes)
+    head = ",\n".join(f"{name} AS MATERIALIZED (\n{sql}\n)" for name, sql in ctes)
     if re.match(r"(?i)^with\s", body):
         return f"WITH {head},\n{body[4:].lstrip()}"
     return f"WITH {head}\n{body}"

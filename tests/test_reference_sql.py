@@ -34,6 +34,23 @@ CHECKED = {
     "site_coverage": (jobs.site_coverage, "operators/site_date_span"),
     "unit_label_audit": (jobs.unit_label_audit, "operators/unit_labels_per_variable"),
     "late_arrivals": (jobs.late_arrivals, "operators/late_row_counts"),
+    "rejected_payloads": (jobs.rejected_payloads, "operators/rejected_bodies"),
+    "ingest_hourly": (jobs.ingest_hourly, "operators/flat_hourly_rows"),
+    "ingest_daily_sun": (jobs.ingest_daily_sun, "operators/flat_daily_rows"),
+    "fetch_outcome": (jobs.fetch_outcome, "operators/request_fetch_results"),
+    "request_plan": (jobs.request_plan, "sources/archive_request_plan"),
+    "resume_requests": (jobs.resume_requests, "operators/unfinished_site_years"),
+    "extract_job": (jobs.extract_job, "plans/request_extract_outcomes"),
+    "archive_upsert_hourly": (jobs.archive_upsert_hourly, "plans/hourly_archive_rows"),
+    "archive_upsert_daily_sun": (jobs.archive_upsert_daily_sun, "plans/daily_archive_rows"),
+    "stage_append_hourly": (jobs.stage_append_hourly, "plans/staging_after_append"),
+}
+
+ARCHIVED = {"hourly_obs": "plans/hourly_archive_rows"}
+ON_ARCHIVE = {
+    "refresh": (jobs.refresh, "plans/daily_indicator_table"),
+    "refresh_monthly": (jobs.refresh_monthly, "plans/monthly_weather_table"),
+    "refresh_seasonal": (jobs.refresh_seasonal, "plans/seasonal_weather_table"),
 }
 
 
@@ -53,6 +70,13 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     assert_same(spark_rows(job(spark, data_dir)), duckdb_rows(data_dir, compose(sql)))
 
 
+@pytest.mark.parametrize("name", sorted(ON_ARCHIVE))
+def test_refresh_matches_reference_sql(spark, data_dir, name):
+    job, sql = ON_ARCHIVE[name]
+    inputs = {k: compose(v) for k, v in ARCHIVED.items()}
+    assert_same(spark_rows(job(spark, data_dir)), duckdb_rows(data_dir, compose(sql, inputs)))
+
+
 def test_upsert_keeps_one_latest_real_row_per_hour(spark, data_dir):
     """Ties on loaded_at may pick any version; keys, loaded_at and row content are checked."""
     merged = jobs.staging_upsert_hourly(spark, data_dir)
