@@ -1,52 +1,56 @@
 """Merging the append-only staging tables into one current row per key.
 
-``max_by(struct(row), loaded_at)`` is an ordinary aggregate, so repeated
-versions of a key are collapsed map-side before the shuffle.  A site that is
-re-ingested by every load run therefore sends at most one version of each
-hour per map task, instead of every copy as a window ``row_number`` would.
+Batch merges use a ``row_number() = 1`` window, for which Spark applies a
+partial group limit before the shuffle: a site that is re-ingested by every
+load run sends at most one version of each hour per map task.  Streaming
+merges, where windows are not available, use ``min_by`` aggregates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliocrop.functions import parse_day, parse_hour
 
 
-def _tie_broken(order: str, cols: Sequence[str]):
-    """``order``, then a hash of the row, so that ties resolve the same way on every run."""
-    return F.struct(F.col(order), F.xxhash64(*[F.col(c) for c in cols]))
-
-
 def latest_by_key(
     df: DataFrame, keys: Sequence[str], order: str = "loaded_at", keep: Sequence[str] | None = None
 ) -> DataFrame:
     """One row per key: the one with the largest ``order``.
 
-    Rows that tie on ``order`` are told apart by a hash of their values, so
-    reruns pick the same row.
+    A ``row_number() = 1`` window: Spark inserts a partial group limit before
+    the shuffle, so each map task sends at most one version per key.  Rows
+    that tie on ``order`` are ordered by their other columns, so reruns pick
+    the same row; those comparisons only run on ties.
     """
     cols = [c for c in (keep or df.columns) if c not in keys]
-    packed = F.struct(*[F.col(c) for c in cols])
+    rest = [F.col(c).asc_nulls_first() for c in cols if c != order]
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last(), *rest)
     return (
-        df.groupBy(*keys)
-        .agg(F.max_by(packed, _tie_broken(order, cols)).alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+        df.select(*keys, *cols)
+        .withColumn("_pick", F.row_number().over(w))
+        .filter(F.col("_pick") == 1)
+        .drop("_pick")
     )
 
 
 def earliest_by_key(
     df: DataFrame, keys: Sequence[str], order: str = "loaded_at", keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per key: the one with the smallest ``order``; ties as in ``latest_by_key``."""
+    """One row per key: the one with the smallest ``order``, as one aggregate.
+
+    ``min_by`` over ``(order, row)`` is usable in a streaming aggregation,
+    where windows are not; ties resolve on the row's own values.
+    """
     cols = [c for c in (keep or df.columns) if c not in keys]
     packed = F.struct(*[F.col(c) for c in cols])
+    ordering = F.struct(F.col(order), packed)
     return (
         df.groupBy(*keys)
-        .agg(F.min_by(packed, _tie_broken(order, cols)).alias("_row"))
+        .agg(F.min_by(packed, ordering).alias("_row"))
         .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
     )
 
