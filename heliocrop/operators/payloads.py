@@ -4,9 +4,12 @@ One body is a JSON object of about 1 MB: an ``hourly`` section of parallel
 arrays (``time`` and one per measure), a ``daily`` section (``time``,
 ``sunrise``, ``sunset``, ``daylight_duration``) and a units map for each.
 
-Each body is parsed exactly once.  ``decode`` is a single ``from_json`` with an
-explicit schema and a corrupt-record column; every check and the flattening
-read that one struct.  Filtering on the verdict *after* decoding would let the
+Each well-formed body is parsed exactly once.  ``decode`` is a single
+``from_json`` with an explicit schema and a corrupt-record column; every check
+and the flattening read that one struct.  Only a body the typed layout cannot
+hold (the corrupt-record column is set) is looked at again: its key listing
+tells invalid JSON from a valid object with odd values, and a text-typed parse
+keeps the good elements of an array that holds a stray string.  Filtering on the verdict *after* decoding would let the
 optimizer copy ``from_json`` into the pushed-down filter and parse every body
 again, so the flattening uses a generator over ``when(accepted, rows)``
 instead: rejected bodies simply generate no rows.
@@ -31,6 +34,7 @@ from heliocrop.schemas import (
     HOURLY_MEASURES,
     INTEGER_MEASURES,
     PAYLOAD,
+    PAYLOAD_TEXT,
     unit_column,
 )
 
@@ -41,11 +45,69 @@ _JSON_SPACE = " \t\n\r"
 
 
 def decode(body: Column | str = "body") -> Column:
-    """The body as a ``PAYLOAD`` struct; null for an empty or white-space body."""
+    """The body as a ``PAYLOAD`` struct (typed parse); null for an empty body."""
     b = F.col(body) if isinstance(body, str) else body
     return F.from_json(b, PAYLOAD, _JSON_OPTIONS)
 
 
+def decode_as_text(body: Column) -> Column:
+    """The body parsed with ``PAYLOAD_TEXT`` (every array element as text)."""
+    return F.from_json(body, PAYLOAD_TEXT, _JSON_OPTIONS)
+
+
+def typed_from_text(t: Column) -> Column:
+    """A ``PAYLOAD`` struct from a text-typed parse, elements cast one by one."""
+
+    def numbers(arr: Column) -> Column:
+        return F.transform(arr, lambda x: x.try_cast("double"))
+
+    hourly = F.when(
+        t["hourly"].isNotNull(),
+        F.struct(
+            t["hourly"]["time"].alias("time"),
+            *[numbers(t["hourly"][m]).alias(m) for m in HOURLY_MEASURES],
+        ),
+    )
+    daily = F.when(
+        t["daily"].isNotNull(),
+        F.struct(
+            t["daily"]["time"].alias("time"),
+            t["daily"]["sunrise"].alias("sunrise"),
+            t["daily"]["sunset"].alias("sunset"),
+            numbers(t["daily"]["daylight_duration"]).alias("daylight_duration"),
+        ),
+    )
+    return F.struct(
+        hourly.alias("hourly"),
+        t["hourly_units"].alias("hourly_units"),
+        daily.alias("daily"),
+        t["daily_units"].alias("daily_units"),
+        t["_corrupt_record"].alias("_corrupt_record"),
+    )
+
+
+def with_payload(responses: DataFrame, only: Column | None = None) -> DataFrame:
+    """Adds ``payload``: the typed parse, or for flagged bodies the text-typed one.
+
+    Each parse is its own projected column, referenced several times, so the
+    optimizer keeps one ``from_json`` of each per row instead of inlining it;
+    the text-typed parse runs only where the typed one flagged the record.
+    """
+    strict = decode("body") if only is None else F.when(only, decode("body"))
+    flagged = F.col("_strict")["_corrupt_record"].isNotNull()
+    return (
+        responses.withColumn("_strict", strict)
+        .withColumn("_text", F.when(flagged, decode_as_text(F.col("body"))))
+        .withColumn(
+            "payload",
+            F.when(F.col("_text").isNotNull(), typed_from_text(F.col("_text"))).otherwise(
+                F.col("_strict")
+            ),
+        )
+        .drop("_strict", "_text")
+    )
+
+
 def _lengths_differ(arrays: list[Column]) -> Column:
     sizes = F.array_compact(F.array(*[F.when(a.isNotNull(), F.size(a)) for a in arrays]))
     return F.array_max(sizes) != F.array_min(sizes)
@@ -60,14 +122,16 @@ def verdict(payload: Column, body: Column) -> Column:
     nothing_known = corrupt.isNull()
     for s in sections:
         nothing_known = nothing_known & s.isNull()
-    # Only bodies with none of the four sections pay for the key listing.
+    # Only bodies with none of the four sections, or flagged by the parser,
+    # pay for the key listing (a third parse).
     empty_object = nothing_known & (F.size(F.json_object_keys(body)) == 0)
     json_null = corrupt.isNotNull() & (F.btrim(corrupt, F.lit(_JSON_SPACE)) == "null")
+    not_an_object = corrupt.isNotNull() & F.json_object_keys(body).isNull()
     hourly_arrays = [hourly["time"]] + [hourly[m] for m in HOURLY_MEASURES]
     daily_arrays = [daily["time"]] + [daily[v] for v in DAILY_VARIABLES]
     return (
         F.when(body.isNull() | payload.isNull() | json_null | empty_object, F.lit("empty"))
-        .when(corrupt.isNotNull(), F.lit("malformed"))
+        .when(not_an_object, F.lit("malformed"))
         .when(hourly.isNull() | daily.isNull(), F.lit("missing_section"))
         .when(payload["hourly_units"].isNull() | payload["daily_units"].isNull(), F.lit("missing_units"))
         .when(hourly["time"].isNull() | (F.size(hourly["time"]) == 0), F.lit("no_rows"))
@@ -88,7 +152,7 @@ def judge(responses: DataFrame) -> DataFrame:
     responses keep a null payload and reason and are never accepted.
     """
     is_200 = F.col("status") == 200
-    decoded = responses.withColumn("payload", F.when(is_200, decode("body")))
+    decoded = with_payload(responses, is_200)
     reason = F.when(is_200, verdict(F.col("payload"), F.col("body")))
     return decoded.withColumn("reason", reason).withColumn(
         "accepted", F.coalesce(is_200 & F.col("reason").isNull(), F.lit(False))
