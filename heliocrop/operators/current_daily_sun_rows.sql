@@ -1,4 +1,5 @@
--- One typed daily sun row per site and valid date: the latest loaded version.
+-- One typed daily sun row per site and valid date: the latest loaded version
+-- (ties ordered by sunrise, sunset and daylight duration, ascending, nulls first).
 WITH typed AS (
     SELECT site_id,
            CAST(CASE WHEN length(time) = 10 AND regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -6,7 +7,8 @@ WITH typed AS (
            sunrise, sunset, daylight_duration, loaded_at
     FROM daily_sun
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY site_id, date ORDER BY loaded_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY site_id, date ORDER BY loaded_at DESC,
+               sunrise ASC NULLS FIRST, sunset ASC NULLS FIRST, daylight_duration ASC NULLS FIRST) AS rn
     FROM typed WHERE date IS NOT NULL
 )
 SELECT site_id, date,

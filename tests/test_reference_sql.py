@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -44,9 +45,14 @@ CHECKED = {
     "archive_upsert_hourly": (jobs.archive_upsert_hourly, "plans/hourly_archive_rows"),
     "archive_upsert_daily_sun": (jobs.archive_upsert_daily_sun, "plans/daily_archive_rows"),
     "stage_append_hourly": (jobs.stage_append_hourly, "plans/staging_after_append"),
+    "staging_upsert_hourly": (jobs.staging_upsert_hourly, "operators/current_staged_hours"),
+    "daily_sun_latest": (jobs.daily_sun_latest, "operators/current_daily_sun_rows"),
 }
 
 ARCHIVED = {"hourly_obs": "plans/hourly_archive_rows"}
+ON_MERGED = {
+    "weather_tables_daily_latest": (jobs.weather_tables_daily_latest, "plans/daily_indicator_table"),
+}
 ON_ARCHIVE = {
     "refresh": (jobs.refresh, "plans/daily_indicator_table"),
     "refresh_monthly": (jobs.refresh_monthly, "plans/monthly_weather_table"),
@@ -77,6 +83,49 @@ def test_refresh_matches_reference_sql(spark, data_dir, name):
     assert_same(spark_rows(job(spark, data_dir)), duckdb_rows(data_dir, compose(sql, inputs)))
 
 
+@pytest.mark.parametrize("name", sorted(ON_MERGED))
+def test_merged_staging_matches_reference_sql(spark, data_dir, name):
+    job, sql = ON_MERGED[name]
+    inputs = {"hourly_obs": compose("operators/current_staged_hours")}
+    assert_same(spark_rows(job(spark, data_dir)), duckdb_rows(data_dir, compose(sql, inputs)))
+
+
+def test_approx_distinct_hours_error(spark, data_dir):
+    got = {r["site_id"]: r for r in jobs.approx_distinct_hours(spark, data_dir).collect()}
+    _, exact = duckdb_rows(
+        data_dir,
+        """SELECT site_id, count(*), count(DISTINCT CASE WHEN length(time) = 16
+               AND regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+               AND try_strptime(time, '%Y-%m-%dT%H:%M') IS NOT NULL THEN time END)
+           FROM hourly_obs GROUP BY site_id""",
+    )
+    assert set(got) == {r[0] for r in exact}
+    close = 0
+    for site, rows, hours in exact:
+        assert got[site]["rows"] == rows and got[site]["approx_hours"] >= 0
+        close += abs(got[site]["approx_hours"] - hours) <= 0.05 * hours
+    assert close >= 0.95 * len(exact)
+
+
+def test_approx_percentiles_rank_error(spark, data_dir):
+    got = {r["site_id"]: r for r in jobs.approx_daily_temperature_percentiles(spark, data_dir).collect()}
+    _, means = duckdb_rows(
+        data_dir,
+        "SELECT site_id, list(temperature_2m ORDER BY temperature_2m) FROM ("
+        + compose("plans/daily_indicator_table")
+        + ") WHERE date IS NOT NULL AND temperature_2m IS NOT NULL GROUP BY site_id",
+    )
+    assert set(got) == {r[0] for r in means}
+    for site, values in means:
+        n = len(values)
+        assert got[site]["days"] == n
+        slack = max(1, int(0.01 * n))
+        for q, name in [(0.1, "p10"), (0.5, "p50"), (0.9, "p90")]:
+            target = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, v in enumerate(values) if v == pytest.approx(got[site][name], abs=1e-9)]
+            assert any(abs(r - target) <= slack for r in ranks), (site, name)
+
+
 def test_upsert_keeps_one_latest_real_row_per_hour(spark, data_dir):
     """Ties on loaded_at may pick any version; keys, loaded_at and row content are checked."""
     merged = jobs.staging_upsert_hourly(spark, data_dir)
