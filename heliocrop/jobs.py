@@ -292,3 +292,16 @@ def stage_append_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "hourly-staging")
     staging_io.union_batches(staged, new_rows.select(*staged.columns)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# --- further reports ------------------------------------------------------------------
+
+
+def site_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and year, distinct staged hours against the hours of the calendar year."""
+    return quality.site_year_completeness(_hourly(spark, data_dir))
+
+
+def daily_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day, mean temperature minus the site's calendar-month mean."""
+    return analytics.daily_temperature_anomaly(_daily(spark, data_dir), SITE)

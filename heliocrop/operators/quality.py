@@ -179,3 +179,32 @@ def approx_distinct_hours(staged: DataFrame, rsd: float = 0.01, by: Sequence[str
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(valid_time, rsd).alias("approx_hours"),
     )
+
+
+def site_year_completeness(staged: DataFrame, by: Sequence[str] = ("site_id",)) -> DataFrame:
+    """Per site and calendar year: distinct valid hours against the hours of that year.
+
+    Hours are counted per day with a 24-bit mask, then summed per year, so no
+    distinct count over raw rows is needed; duplicates do not inflate the count.
+    """
+    observed = parse_hour("time")
+    rows = staged.select(*by, observed.alias("observed_at")).filter(F.col("observed_at").isNotNull())
+    mask = F.call_function("shiftleft", F.lit(1), F.hour("observed_at"))
+    per_day = rows.groupBy(*by, observation_date("observed_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bit_or(mask).alias("_mask")
+    )
+    per_year = per_day.groupBy(*by, F.year("date").alias("year")).agg(
+        F.sum("_rows").alias("rows"),
+        F.sum(F.bit_count("_mask")).cast("long").alias("hours"),
+    )
+    first = F.make_date(F.col("year"), F.lit(1), F.lit(1))
+    calendar_hours = F.datediff(F.add_months(first, 12), first) * 24
+    return per_year.select(
+        *by,
+        F.col("year").cast("int").alias("year"),
+        "rows",
+        "hours",
+        calendar_hours.cast("long").alias("calendar_hours"),
+        (calendar_hours - F.col("hours")).cast("long").alias("missing_hours"),
+        (F.col("hours") == calendar_hours).alias("complete"),
+    )

@@ -47,6 +47,8 @@ CHECKED = {
     "stage_append_hourly": (jobs.stage_append_hourly, "plans/staging_after_append"),
     "staging_upsert_hourly": (jobs.staging_upsert_hourly, "operators/current_staged_hours"),
     "daily_sun_latest": (jobs.daily_sun_latest, "operators/current_daily_sun_rows"),
+    "site_year_completeness": (jobs.site_year_completeness, "operators/hours_per_site_year"),
+    "daily_temperature_anomaly": (jobs.daily_temperature_anomaly, "operators/temperature_anomalies"),
 }
 
 ARCHIVED = {"hourly_obs": "plans/hourly_archive_rows"}
