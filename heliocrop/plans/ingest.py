@@ -51,8 +51,13 @@ def rejected_payloads(responses: DataFrame) -> DataFrame:
 
 
 def latest_accepted(judged: DataFrame) -> DataFrame:
-    """Per site and payload year, the accepted response fetched last (ties: larger id)."""
-    order = F.struct(F.col("fetched_at"), F.col("response_id"))
+    """Per site and payload year, the accepted response fetched last (ties: larger id).
+
+    A conditional aggregate rather than a filter: a filter on ``accepted``
+    would be pushed below the decoding projection and parse every body again.
+    """
+    accepted = F.col("accepted")
+    order = F.when(accepted, F.struct(F.col("fetched_at"), F.col("response_id")))
     meta = judged.select(
         "site_id",
         payloads.payload_year(F.col("payload")).alias("year"),
@@ -61,9 +66,9 @@ def latest_accepted(judged: DataFrame) -> DataFrame:
         "accepted",
     )
     return (
-        meta.filter(F.col("accepted"))
-        .groupBy("site_id", "year")
-        .agg(F.max_by("response_id", order).alias("response_id"))
+        meta.groupBy("site_id", "year")
+        .agg(F.max_by(F.when(accepted, F.col("response_id")), order).alias("response_id"))
+        .filter(F.col("response_id").isNotNull())
     )
 
 
