@@ -17,7 +17,6 @@ from heliocrop.plans import ingest
 from heliocrop.plans import weather_tables as wt
 from heliocrop.session import checkpoint_root, work_path
 from heliocrop.sources import archive, requests
-from heliocrop.sources import staging as staging_io
 from heliocrop.sources.tables import read_table
 
 SITE = ("site_id",)
@@ -284,16 +283,6 @@ def refresh_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_refresh(spark, data_dir)["seasonal"])
 
 
-def stage_append_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows plus the accepted rows of the logged bodies, written as the new staging table."""
-    staged = _hourly(spark, data_dir)
-    judged = payloads.accepted_only(_responses(spark, data_dir))
-    new_rows = staging_io.staging_hourly_rows(payloads.flatten_hourly(judged, carry=("fetched_at",)))
-    path = work_path(spark, "hourly-staging")
-    staging_io.union_batches(staged, new_rows.select(*staged.columns)).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # --- further reports ------------------------------------------------------------------
 
 

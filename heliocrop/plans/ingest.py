@@ -115,6 +115,18 @@ def extract_job(responses: DataFrame, paths: ExtractPaths) -> DataFrame:
     return fetchlog.request_outcomes(judged)
 
 
+def append_accepted_hourly(responses: DataFrame, hourly_staging: str) -> str:
+    """Appends the accepted hourly rows of logged responses to a staging table.
+
+    Rows are matched to the staging layout by column name, ``loaded_at`` is
+    the response's ``fetched_at``; nothing already staged is read, merged or
+    rewritten, so the cost is that of the new rows only.
+    """
+    judged = payloads.accepted_only(responses)
+    rows = payloads.flatten_hourly(judged, carry=("fetched_at",))
+    return staging.append_parquet(staging.staging_hourly_rows(rows), hourly_staging)
+
+
 def read_hourly_archive(spark: SparkSession, path: str) -> DataFrame:
     return archive.read_archive(spark, path, INGESTED_HOURLY)
 

@@ -6,21 +6,22 @@ Plan shape (per site, ``by=("site_id",)``):
    shuffle on both keys, so a heavily duplicated site spreads over reducers);
 2. unit conversion, GDD and heat stress (projections, no shuffle);
 3. soil and drought indices as window aggregates over ``partitionBy(site_id)``
-   (one shuffle of the small daily table; its partitioning is then reused);
-4. monthly and seasonal ``groupBy(site_id, ...)`` over that daily table, which
-   need no further exchange, and the seasonal indices over the same partitioning.
-
-The daily table feeds three outputs; ``transform_job`` checkpoints it once to
-the shared checkpoint folder so the hourly rows are scanned and aggregated once.
+   (one shuffle of the daily table, at most one row per site and day);
+4. monthly and seasonal ``groupBy(site_id, ...)`` over that daily table, each a
+   partial aggregation whose shuffle carries at most one row per site-month (or
+   site-year) per task, and the seasonal indices over ``partitionBy(site_id)``.
+
+Catalyst drops step 3 from plans that do not use the indices (the monthly
+table), and pushes the season filter below the daily aggregate.  The daily
+table feeds three outputs; ``transform_job`` checkpoints it once to the shared
+checkpoint folder so the hourly rows are scanned and aggregated once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heliocrop.functions import radiation_efficiency, total_solar_radiation
 from heliocrop.operators.indices import with_daily_indices, with_seasonal_indices
@@ -32,10 +33,9 @@ from heliocrop.operators.rollups import (
     with_calendar_keys,
 )
 from heliocrop.schemas import DAILY_INDICATOR_COLUMNS
+from heliocrop.session import checkpoint_root
 from heliocrop.sources.publish import publish_tables
 
-SQL_DIR = Path(__file__).parent
-
 SEASONAL_COLUMNS: tuple[str, ...] = (
     "year",
     "GDD",
@@ -56,11 +56,6 @@ MONTHLY_COLUMNS: tuple[str, ...] = (
 )
 
 
-def read_sql(name: str) -> str:
-    """Text of a reference SQL file kept beside this module."""
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
 def daily_indicator_table(staged_hourly: DataFrame, by: Sequence[str] = ("site_id",)) -> DataFrame:
     """The 19-column daily indicator table (plus ``by`` keys first)."""
     daily = daily_features(daily_rollup(staged_hourly, by))
@@ -105,18 +100,10 @@ def transform_job(
     before the monthly and seasonal tables are derived from it, so all three
     published tables come from one consistent read of the staging rows.
     """
+    checkpoint_root(staged_hourly.sparkSession)
     daily = daily_indicator_table(staged_hourly, by).checkpoint(eager=True)
     monthly = monthly_table(daily, by)
     seasonal = seasonal_table(daily, by)
     return publish_tables(
         {"daily": daily, "monthly": monthly, "seasonal": seasonal}, target, fmt, options
     )
-
-
-def read_weather_table(spark: SparkSession, published: dict[str, str], name: str) -> DataFrame:
-    return spark.read.parquet(published[name])
-
-
-def site_year_key(df: DataFrame) -> DataFrame:
-    """Rows of a daily table that have a calendar date."""
-    return df.filter(F.col("date").isNotNull())

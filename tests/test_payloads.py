@@ -167,3 +167,15 @@ def test_latest_accepted_body_wins(spark):
     assert rows.select("response_id").distinct().collect()[0][0] == 1
     assert rows.count() == 3
     assert rows.filter(F.col("year") != "1967").count() == 0
+
+
+def test_append_adds_only_new_rows(spark, tmp_path):
+    from heliocrop.schemas import STAGING_HOURLY
+
+    path = str(tmp_path / "staging")
+    spark.createDataFrame([], STAGING_HOURLY).write.parquet(path)
+    df = responses(spark, [body(hours=2)])
+    ingest.append_accepted_hourly(df, path)
+    ingest.append_accepted_hourly(df, path)
+    staged = spark.read.parquet(path)
+    assert staged.count() == 4 and staged.columns == STAGING_HOURLY.fieldNames()

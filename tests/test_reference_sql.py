@@ -44,7 +44,6 @@ CHECKED = {
     "extract_job": (jobs.extract_job, "plans/request_extract_outcomes"),
     "archive_upsert_hourly": (jobs.archive_upsert_hourly, "plans/hourly_archive_rows"),
     "archive_upsert_daily_sun": (jobs.archive_upsert_daily_sun, "plans/daily_archive_rows"),
-    "stage_append_hourly": (jobs.stage_append_hourly, "plans/staging_after_append"),
     "staging_upsert_hourly": (jobs.staging_upsert_hourly, "operators/current_staged_hours"),
     "daily_sun_latest": (jobs.daily_sun_latest, "operators/current_daily_sun_rows"),
     "site_year_completeness": (jobs.site_year_completeness, "operators/hours_per_site_year"),
