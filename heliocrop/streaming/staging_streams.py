@@ -32,6 +32,7 @@ DAILY_ROLLUP = StructType(
     [StructField("site_id", LongType()), StructField("date", DateType())]
     + [StructField(c, DoubleType()) for c in rollups.DAILY_AGGREGATES]
 )
+DAILY_ROLLUP_BY_MONTH = StructType(DAILY_ROLLUP.fields + [StructField("month_key", StringType())])
 MONTHLY = StructType(
     [
         StructField("site_id", LongType()),
@@ -72,18 +73,18 @@ def read_first_arrival(spark: SparkSession, output: str) -> DataFrame:
     return changelog.current_rows(rows, ["site_id", "time"]).select(*STAGING_HOURLY.fieldNames())
 
 
-def _monthly_for(daily_now: DataFrame, changed: DataFrame) -> DataFrame:
-    """Monthly sums of the months holding a changed day (null month: the null-date group)."""
-    keyed = rollups.with_calendar_keys(daily_now)
-    months = rollups.with_calendar_keys(changed).select("site_id", "year", "month").distinct()
-    touched = keyed.join(
-        months,
-        (keyed["site_id"] == months["site_id"])
-        & keyed["year"].eqNullSafe(months["year"])
-        & keyed["month"].eqNullSafe(months["month"]),
-        "left_semi",
+MONTH_KEY = "month_key"
+
+
+def _month_key(date: str = "date"):
+    """``yyyy-MM`` of a date; null for the null-date group."""
+    return F.date_format(F.col(date), "yyyy-MM")
+
+
+def _monthly_for(daily_now: DataFrame) -> DataFrame:
+    return rollups.monthly_rollup(rollups.daily_features(rollups.with_calendar_keys(daily_now))).select(
+        *MONTHLY.fieldNames()
     )
-    return rollups.monthly_rollup(rollups.daily_features(touched)).select(*MONTHLY.fieldNames())
 
 
 def start_monthly_totals(
@@ -97,15 +98,24 @@ def start_monthly_totals(
 
     A late hour changes its day's aggregates, hence its GDD and its month's
     sums: every micro-batch rewrites exactly the months of the days it changed.
+    The daily changelog is laid out by month, and each batch reads back only
+    the months it touched (at most the calendar span of the batch, a short
+    list of partition values), so a batch costs its months, not the history.
     """
     spark = staged.sparkSession
 
     def months(batch: DataFrame, batch_id: int) -> None:
-        daily_now = read_daily_rollup(spark, daily_output)
-        changelog.write_batch(_monthly_for(daily_now, batch), monthly_output, batch_id)
-
+        touched = [r[0] for r in batch.select(MONTH_KEY).distinct().collect()]
+        log = changelog.read_changelog(spark, daily_output, DAILY_ROLLUP_BY_MONTH)
+        wanted = F.col(MONTH_KEY).isin([m for m in touched if m is not None])
+        if None in touched:
+            wanted = wanted | F.col(MONTH_KEY).isNull()
+        daily_now = changelog.current_rows(log.filter(wanted), ["site_id", "date"]).drop(MONTH_KEY)
+        changelog.write_batch(_monthly_for(daily_now), monthly_output, batch_id)
+
+    daily = rollups.daily_rollup(staged).withColumn(MONTH_KEY, _month_key())
     return changelog.start_update_stream(
-        rollups.daily_rollup(staged), daily_output, checkpoint, trigger, after_write=months
+        daily, daily_output, checkpoint, trigger, after_write=months, partition_by=(MONTH_KEY,)
     )
 
 
