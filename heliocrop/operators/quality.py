@@ -44,35 +44,29 @@ def staging_duplicates(
 ) -> DataFrame:
     """How often valid hours repeat per site, and how many repeats disagree.
 
-    Per site and hour, rows disagree in a measure when its minimum differs from
-    its maximum, or when some rows are null and others not (two nulls are
-    equal).  Those are plain aggregates, so the per-hour step is combined
-    map-side before its shuffle, however often the hour repeats.  Rows with an
-    invalid time form one group per site that only keeps the site present.
+    Three plain aggregations: rows per distinct version (site, hour and all
+    measures, nulls grouping together, so two nulls are equal and a null
+    differs from a value), versions per hour, hours per site.  The first one
+    collapses exact copies map-side, which is most of a re-ingested site's
+    rows.  Rows with an invalid time form one group per site that only keeps
+    the site present.
     """
     valid_time = F.when(parse_hour("time").isNotNull(), F.col("time"))
-    rows = staged.select(*by, valid_time.alias("_time"), *measures)
-    per_hour_aggs = [F.count(F.lit(1)).alias("_n")]
-    for m in measures:
-        per_hour_aggs += [
-            F.count(m).alias(f"_c_{m}"),
-            F.min(m).alias(f"_lo_{m}"),
-            F.max(m).alias(f"_hi_{m}"),
-        ]
-    per_hour = rows.groupBy(*by, "_time").agg(*per_hour_aggs)
+    versions = (
+        staged.select(*by, valid_time.alias("_time"), *measures)
+        .groupBy(*by, "_time", *measures)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per_hour = versions.groupBy(*by, "_time").agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_versions")
+    )
     n = F.col("_n")
     is_hour = F.col("_time").isNotNull()
-    conflict = F.lit(False)
-    for m in measures:
-        c = F.col(f"_c_{m}")
-        mixed_nulls = (c > 0) & (c < n)
-        differs = ~F.col(f"_lo_{m}").eqNullSafe(F.col(f"_hi_{m}"))
-        conflict = conflict | mixed_nulls | differs
     return per_hour.groupBy(*by).agg(
         F.count_if(is_hour).alias("hours"),
         F.count_if(is_hour & (n >= 2)).alias("duplicated_hours"),
         F.coalesce(F.sum(F.when(is_hour, n - 1)), F.lit(0)).cast("long").alias("extra_rows"),
-        F.count_if(is_hour & conflict).alias("conflicting_hours"),
+        F.count_if(is_hour & (F.col("_versions") > 1)).alias("conflicting_hours"),
     )
 
 
