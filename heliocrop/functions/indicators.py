@@ -1,6 +1,7 @@
 """Crop and solar indicator formulas as column functions.
 
-The formulas keep the original job's numbers even where they look odd:
+The formulas are kept exactly as the published tables define them, even
+where they look odd:
 
 * radiation sums are multiplied by 0.0864, a factor meant for daily *means*
   of W/m² (FAO-56); for sums of hourly W/m² values 0.0036 would give MJ/m²;

@@ -1,7 +1,7 @@
 """Indices against whole-table statistics, and the statistics themselves.
 
-The original job collected each minimum, maximum, mean and deviation to the
-driver and pasted it back as a literal.  Here the statistics stay lazy:
+The minimum, maximum, mean and deviation behind each index are never
+collected to the driver and pasted back as literals; they stay lazy:
 
 * with ``by`` keys (one statistic row per site) they are window aggregates
   over ``Window.partitionBy(*by)``.  The daily table holds at most one row per
@@ -36,7 +36,7 @@ def with_daily_indices(daily: DataFrame, by: Sequence[str] = ("site_id",)) -> Da
 
     Both are (x − min) / range over all of the group's days, the null-date row
     included, and must be computed before any season filter.  The soil index
-    uses soil *temperature*, as the original job does.
+    uses soil *temperature*, as the published tables define it.
     """
     stats = {
         "_soil_min": F.min("soil_temperature_6cm"),

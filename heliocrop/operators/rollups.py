@@ -6,7 +6,7 @@ share of all rows, but after the partial aggregation each map task sends only
 one row per site and day, and the days of that site spread over all reducers.
 
 ``by`` names the extra grouping keys, normally ``("site_id",)``; an empty
-``by`` reproduces the single-location behaviour of the original job.
+``by`` treats the whole input as one location.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """The extract and the refresh: logged bodies → archive, staging and published tables.
 
-``extract_job`` is the original extract as one Spark job: judge every logged
+``extract_job`` is the whole extract as one Spark job: judge every logged
 response, quarantine bad bodies with their reason, archive the accepted hourly
 and daily rows by site-year (replacing earlier copies of that site-year), and
 append them to the staging tables, duplicates kept.  Sink errors raise.
