@@ -6,8 +6,7 @@ collected to the driver and pasted back as literals; they stay lazy:
 * with ``by`` keys (one statistic row per site) they are window aggregates
   over ``Window.partitionBy(*by)``.  The daily table holds at most one row per
   site and day, so a site's partition is bounded by the calendar, not by the
-  data volume, and the partitioning on ``by`` is reused by every later
-  ``groupBy(*by, ...)`` without another shuffle;
+  data volume, and plans that never read an index drop the window entirely;
 * with no keys they are one aggregate row, cross-joined as a broadcast (its
   size is one row by construction).
 """
