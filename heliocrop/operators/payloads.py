@@ -178,6 +178,7 @@ def accepted_only(responses: DataFrame) -> DataFrame:
 
 
 def _hourly_rows(payload: Column) -> Column:
+    """Per position of ``hourly.time``: the typed row with its unit labels."""
     hourly = payload["hourly"]
     units = payload["hourly_units"]
     n = F.size(hourly["time"])
@@ -192,14 +193,19 @@ def _hourly_rows(payload: Column) -> Column:
             if m in INTEGER_MEASURES:
                 value = value.try_cast("bigint")
             fields.append(value.alias(m))
-        for v in ("time",) + HOURLY_MEASURES:
-            fields.append(F.try_element_at(units, F.lit(v)).alias(unit_column(v)))
+        fields += _unit_labels(units, ("time",) + HOURLY_MEASURES)
         return F.struct(*fields)
 
     return F.transform(F.sequence(F.lit(1), n), row)
 
 
+def _unit_labels(units: Column, variables: tuple[str, ...]) -> list[Column]:
+    """The unit label of each variable, looked up in the section's units map."""
+    return [F.try_element_at(units, F.lit(v)).alias(unit_column(v)) for v in variables]
+
+
 def _daily_rows(payload: Column) -> Column:
+    """Per position of the daily arrays: the row with its unit labels."""
     daily = payload["daily"]
     units = payload["daily_units"]
     arrays = [daily["time"]] + [daily[v] for v in DAILY_VARIABLES]
@@ -211,9 +217,7 @@ def _daily_rows(payload: Column) -> Column:
             F.try_element_at(daily["time"], i).alias("time"),
         ]
         fields += [F.try_element_at(daily[v], i).alias(v) for v in DAILY_VARIABLES]
-        fields += [
-            F.try_element_at(units, F.lit(v)).alias(unit_column(v)) for v in ("time",) + DAILY_VARIABLES
-        ]
+        fields += _unit_labels(units, ("time",) + DAILY_VARIABLES)
         return F.struct(*fields)
 
     return F.when(n > 0, F.transform(F.sequence(F.lit(1), n), row))
