@@ -294,3 +294,13 @@ def site_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day, mean temperature minus the site's calendar-month mean."""
     return analytics.daily_temperature_anomaly(_daily(spark, data_dir), SITE)
+
+
+def frost_days_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and year, days below 0 °C at their minimum and the coldest minimum."""
+    return analytics.frost_days_years(_daily(spark, data_dir), 0.0, SITE)
+
+
+def solar_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and calendar month, mean daily total radiation, efficiency and sunshine."""
+    return analytics.solar_monthly_profile(_daily(spark, data_dir), SITE)

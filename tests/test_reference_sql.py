@@ -48,6 +48,8 @@ CHECKED = {
     "daily_sun_latest": (jobs.daily_sun_latest, "operators/current_daily_sun_rows"),
     "site_year_completeness": (jobs.site_year_completeness, "operators/hours_per_site_year"),
     "daily_temperature_anomaly": (jobs.daily_temperature_anomaly, "operators/temperature_anomalies"),
+    "frost_days_yearly": (jobs.frost_days_yearly, "operators/frost_days_per_year"),
+    "solar_monthly_profile": (jobs.solar_monthly_profile, "operators/solar_profile_per_month"),
 }
 
 ARCHIVED = {"hourly_obs": "plans/hourly_archive_rows"}
