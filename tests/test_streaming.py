@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from heliocrop.operators import rollups
 from heliocrop.schemas import STAGING_HOURLY
