@@ -52,6 +52,7 @@ def responses(spark, bodies, status=200):
     return spark.createDataFrame(rows, RESPONSE_SCHEMA)
 
 
+# Bodies made up for the test; several are deliberately corrupted.
 CASES = [
     (None, "empty"),
     ("   \n", "empty"),

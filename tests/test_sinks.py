@@ -15,6 +15,7 @@ from .test_payloads import body, responses
 
 
 def test_archive_rewrite_replaces_only_written_site_years(spark, tmp_path):
+    # Archive rows made up for the test.
     path = str(tmp_path / "archive")
     rows = spark.createDataFrame(
         [(1, 1, 1, "2017", 1, "2017-01-01T00:00"), (1, 1, 1, "2018", 1, "2018-01-01T00:00"),

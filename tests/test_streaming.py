@@ -25,6 +25,7 @@ def rows_for(spark, spec):
     return spark.createDataFrame(out, STAGING_HOURLY)
 
 
+# Arrivals made up for the test: repeats, a revised hour, junk and null times.
 ARRIVALS = [
     [(1, "2017-01-01T00:00", 10.0, 0.0, 1), (1, "2017-01-01T01:00", 12.0, 1.0, 1),
      (2, "2017-01-01T00:00", 20.0, 0.0, 1), (1, "junk", 5.0, 2.0, 1)],
@@ -85,6 +86,7 @@ def test_monthly_totals_follow_late_hours(spark):
     assert_same(spark_rows(got), spark_rows(expected))
 
 
+# Made-up arrivals: an hour of 1 January comes after 2 January has passed.
 LATE = [
     [(1, "2017-01-01T00:00", 10.0, 0.0, 1), (1, "2017-01-01T01:00", 12.0, 0.0, 1)],
     [(1, "2017-01-02T00:00", 9.0, 0.0, 2)],

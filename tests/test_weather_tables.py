@@ -23,8 +23,9 @@ COLS = [
     "wind_speed_10m",
 ]
 
-# Six hours over four days and two seasons; values chosen so that every
-# branch (floored GDD, heat stress, zero sunshine, null day) is reached.
+# Six hours over four days and two seasons, made up for the test; values are
+# chosen so that every branch (floored GDD, heat stress, zero sunshine, null
+# day) is reached.
 HAND = [
     ("1967-05-31T23:00", 8, 80, 0, 0, 0, 0, 10, 4),
     ("1967-06-01T00:00", 30, 70, 10, 0, 0, 0, 20, 6),
