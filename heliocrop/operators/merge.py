@@ -42,16 +42,16 @@ def earliest_by_key(
 ) -> DataFrame:
     """One row per key: the one with the smallest ``order``, as one aggregate.
 
-    ``min_by`` over ``(order, row)`` is usable in a streaming aggregation,
-    where windows are not; ties resolve on the row's own values.
+    ``min(struct(order, row))`` is usable in a streaming aggregation, where
+    windows are not, and keeps each key's row once in the state; ties resolve
+    on the row's own values (ascending, nulls first).
     """
     cols = [c for c in (keep or df.columns) if c not in keys]
     packed = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(F.col(order), packed)
     return (
         df.groupBy(*keys)
-        .agg(F.min_by(packed, ordering).alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+        .agg(F.min(F.struct(F.col(order).alias("_order"), packed.alias("_row"))).alias("_first"))
+        .select(*keys, *[F.col(f"_first._row.{c}").alias(c) for c in cols])
     )
 
 
