@@ -83,13 +83,19 @@ def read_quarantine(spark: SparkSession, quarantine_output: str) -> DataFrame:
 
 
 def start_status_monitor(
-    responses: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+    responses: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = 100,
 ) -> StreamingQuery:
     """Streams response counts per one-hour window of fetch time and status."""
     counts = responses.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), "status").agg(
         F.count(F.lit(1)).alias("responses")
     )
-    return changelog.start_update_stream(counts, output, checkpoint, trigger)
+    return changelog.start_update_stream(
+        counts, output, checkpoint, trigger, keys=("window_start", "status"), compact_every=compact_every
+    )
 
 
 def read_status_monitor(spark: SparkSession, output: str) -> DataFrame:

@@ -43,11 +43,21 @@ MONTHLY = StructType(
 )
 
 
+COMPACT_EVERY = 100
+
+
 def start_daily_rollup(
-    staged: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+    staged: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Streams the raw daily aggregates per site and date into a changelog."""
-    return changelog.start_update_stream(rollups.daily_rollup(staged), output, checkpoint, trigger)
+    return changelog.start_update_stream(
+        rollups.daily_rollup(staged), output, checkpoint, trigger,
+        keys=("site_id", "date"), compact_every=compact_every,
+    )
 
 
 def read_daily_rollup(spark: SparkSession, output: str) -> DataFrame:
@@ -56,7 +66,11 @@ def read_daily_rollup(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_first_arrival(
-    staged: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+    staged: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Streams the earliest-loaded row of each site and valid hour into a changelog.
 
@@ -65,7 +79,9 @@ def start_first_arrival(
     """
     valid = staged.filter(parse_hour("time").isNotNull())
     first = merge.earliest_by_key(valid, ["site_id", "time"])
-    return changelog.start_update_stream(first, output, checkpoint, trigger)
+    return changelog.start_update_stream(
+        first, output, checkpoint, trigger, keys=("site_id", "time"), compact_every=compact_every
+    )
 
 
 def read_first_arrival(spark: SparkSession, output: str) -> DataFrame:
@@ -93,6 +109,7 @@ def start_monthly_totals(
     monthly_output: str,
     checkpoint: str,
     trigger: dict | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Streams monthly GDD, rainfall, sunshine and direct radiation per site.
 
@@ -112,10 +129,13 @@ def start_monthly_totals(
             wanted = wanted | F.col(MONTH_KEY).isNull()
         daily_now = changelog.current_rows(log.filter(wanted), ["site_id", "date"]).drop(MONTH_KEY)
         changelog.write_batch(_monthly_for(daily_now), monthly_output, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            changelog.compact(spark, monthly_output, MONTHLY, ["site_id", "year", "month"])
 
     daily = rollups.daily_rollup(staged).withColumn(MONTH_KEY, _month_key())
     return changelog.start_update_stream(
-        daily, daily_output, checkpoint, trigger, after_write=months, partition_by=(MONTH_KEY,)
+        daily, daily_output, checkpoint, trigger, after_write=months, partition_by=(MONTH_KEY,),
+        keys=("site_id", "date"), compact_every=compact_every,
     )
 
 
