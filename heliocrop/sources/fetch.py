@@ -156,7 +156,7 @@ def archive_source(
 
 def plan_with_request_ids(plan: DataFrame, run_id: int) -> DataFrame:
     """Adds a ``request_id`` unique to this run, site and year (stable on recompute)."""
-    rid = F.abs(F.xxhash64(F.lit(run_id), F.col("site_id"), F.col("year"))) % F.lit(2**58)
+    rid = F.pmod(F.xxhash64(F.lit(run_id), F.col("site_id"), F.col("year")), F.lit(2**58))
     return plan.withColumn("request_id", rid)
 
 

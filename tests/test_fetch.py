@@ -93,3 +93,13 @@ def test_request_plan_urls(spark):
         "https://archive.invalid/v1/archive?latitude=-7.0500&longitude=110.0000"
         "&start_date=2017-01-01&end_date=2017-12-31&hourly=a,b&daily=sunrise&timezone=Asia%2FBangkok"
     )
+
+
+def test_request_ids_are_stable_non_negative_and_distinct(spark):
+    plan = spark.range(0, 5000).selectExpr("id AS site_id", "2017 AS year")
+    ids = fetch.plan_with_request_ids(plan, run_id=7)
+    again = fetch.plan_with_request_ids(plan.repartition(4), run_id=7)
+    rows = ids.collect()
+    assert all(0 <= r["request_id"] < 2**58 for r in rows)
+    assert len({r["request_id"] for r in rows}) == len(rows)
+    assert ids.exceptAll(again).count() == 0
