@@ -142,7 +142,7 @@ def archive_source(
                             "status": None if reply is None else reply.status,
                             "retry_after": None if reply is None else reply.retry_after,
                             "fetched_at": pd.Timestamp(fetched_at),
-                            "body": None if reply is None or reply.status != 200 else reply.body,
+                            "body": None if reply is None else reply.body,
                             "wait_seconds": wait,
                         }
                     )

@@ -61,7 +61,8 @@ def test_attempts_and_waits(fetched, name):
     rows = sorted((r for r in fetched if r["request_id"] == rid), key=lambda r: r["attempt"])
     assert len(rows) == calls
     assert [r["wait_seconds"] for r in rows] == waits
-    assert (rows[-1]["body"] is not None) == has_body
+    assert (rows[-1]["status"] == 200 and rows[-1]["body"] is not None) == has_body
+    assert all(r["body"] is None for r in rows if r["status"] is None)
 
 
 def test_fetched_log_feeds_the_extract(spark, fetched):
