@@ -9,8 +9,9 @@ per-row Python in the package, because it waits on the network.
 Retry rules: up to ``attempts`` attempts; a 200 ends the request with its
 body; a 429 or a timeout / transport error is retried after the backoff
 ``20 * 2^(k-1)`` seconds (for a 429 with a whole-number Retry-After, the larger
-of the two); any other status gives up at once with no body.  There is no
-wait after the last attempt.
+of the two); any other status gives up at once.  There is no wait after the
+last attempt.  Every reply's body is logged as received; only a 200 body is
+ever ingested.
 
 Every attempt becomes one row, in the layout of the fetch log
 (``archive_responses``) plus ``wait_seconds``, the wait before the attempt.
