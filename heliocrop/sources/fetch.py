@@ -25,7 +25,7 @@ import re
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -114,11 +114,15 @@ def archive_source(
     pacing: Pacing = Pacing(),
     sleep: Callable[[float], None] = time.sleep,
     now: Callable[[], datetime] = _utc_now,
+    transport_for: Callable | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Fetches every planned request; one output row per attempt.
 
     ``plan`` needs ``request_id``, ``site_id``, ``year``, ``start_date``,
-    ``end_date`` and ``url``.
+    ``end_date`` and ``url``.  ``transport_for(request)``, when given, builds
+    the transport for one request row (with the ``carry`` columns), for
+    example one that answers from recorded replies.
     """
     client = transport or UrlTransport()
 
@@ -130,7 +134,8 @@ def archive_source(
                 if not first and pacing.pause_seconds:
                     sleep(pacing.pause_seconds)
                 first = False
-                for attempt, reply, fetched_at, wait in fetch_one(req.url, client, pacing, sleep, now):
+                chosen = transport_for(req) if transport_for is not None else client
+                for attempt, reply, fetched_at, wait in fetch_one(req.url, chosen, pacing, sleep, now):
                     rows.append(
                         {
                             "response_id": int(req.request_id) * 16 + attempt,
@@ -151,7 +156,7 @@ def archive_source(
             frame["status"] = frame["status"].astype("Int32")
             yield frame
 
-    cols = ["request_id", "site_id", "year", "start_date", "end_date", "url"]
+    cols = ["request_id", "site_id", "year", "start_date", "end_date", "url", *carry]
     return plan.select(*cols).repartition(partitions).mapInPandas(run, LOG_SCHEMA)
 
 
