@@ -17,11 +17,15 @@ Every attempt becomes one row, in the layout of the fetch log
 (``archive_responses``) plus ``wait_seconds``, the wait before the attempt.
 Task retries and recomputation would send the requests again, so the result
 must be written once (``fetch_to_log``) and later steps read that log.
+
+This module's functions run in Python workers; it is registered for pickling
+by value, so workers need no installed copy of the package.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -30,9 +34,12 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LOG_SCHEMA = (
     "response_id bigint, request_id bigint, site_id bigint, year int, start_date string, "
     "end_date string, attempt int, status int, retry_after string, fetched_at timestamp, "
