@@ -304,3 +304,11 @@ def frost_days_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 def solar_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and calendar month, mean daily total radiation, efficiency and sunshine."""
     return analytics.solar_monthly_profile(_daily(spark, data_dir), SITE)
+
+
+def archive_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and year, hours whose archived and latest staged values disagree."""
+    judged = payloads.accepted_only(_responses(spark, data_dir))
+    archived = ingest.upserted_rows(judged, "hourly")
+    current = merge.upsert_staged_hours(_hourly(spark, data_dir))
+    return quality.archive_staging_reconciliation(archived, current)

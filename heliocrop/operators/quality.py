@@ -202,3 +202,34 @@ def site_year_completeness(staged: DataFrame, by: Sequence[str] = ("site_id",))
         (calendar_hours - F.col("hours")).cast("long").alias("missing_hours"),
         (F.col("hours") == calendar_hours).alias("complete"),
     )
+
+
+def archive_staging_reconciliation(
+    archived: DataFrame, current: DataFrame, measures: Sequence[str] = HOURLY_MEASURES
+) -> DataFrame:
+    """Per site and year: hours archived, staged, in both, and in both but different.
+
+    ``archived`` holds the archive's hourly rows, ``current`` one staged row
+    per site and hour (the latest version).  Both are keyed by site and hour,
+    so one full outer join on those keys compares them; rows whose time is not
+    a valid hour are left out on both sides.  Two nulls are equal; a null and
+    a value differ.
+    """
+    keys = ["site_id", "time"]
+    a = archived.filter(parse_hour("time").isNotNull()).select(
+        *keys, *[F.col(m).alias(f"_a_{m}") for m in measures], F.lit(True).alias("_in_a")
+    )
+    s = current.filter(parse_hour("time").isNotNull()).select(
+        *keys, *[F.col(m).alias(f"_s_{m}") for m in measures], F.lit(True).alias("_in_s")
+    )
+    joined = a.join(s, keys, "full_outer")
+    both = F.col("_in_a").isNotNull() & F.col("_in_s").isNotNull()
+    differs = F.lit(False)
+    for m in measures:
+        differs = differs | ~F.col(f"_a_{m}").eqNullSafe(F.col(f"_s_{m}"))
+    return joined.groupBy("site_id", F.substring("time", 1, 4).alias("year")).agg(
+        F.count_if(F.col("_in_a").isNotNull()).alias("archived_hours"),
+        F.count_if(F.col("_in_s").isNotNull()).alias("staged_hours"),
+        F.count_if(both).alias("both_hours"),
+        F.count_if(both & differs).alias("differing_hours"),
+    )

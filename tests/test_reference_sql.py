@@ -129,6 +129,17 @@ def test_approx_percentiles_rank_error(spark, data_dir):
             assert any(abs(r - target) <= slack for r in ranks), (site, name)
 
 
+def test_reconciliation_matches_reference_sql(spark, data_dir):
+    inputs = {
+        "archived": compose("plans/hourly_archive_rows"),
+        "current_hours": compose("operators/current_staged_hours"),
+    }
+    assert_same(
+        spark_rows(jobs.archive_staging_reconciliation(spark, data_dir)),
+        duckdb_rows(data_dir, compose("operators/archive_staging_differences", inputs)),
+    )
+
+
 def test_upsert_keeps_one_latest_real_row_per_hour(spark, data_dir):
     """Ties on loaded_at may pick any version; keys, loaded_at and row content are checked."""
     merged = jobs.staging_upsert_hourly(spark, data_dir)
