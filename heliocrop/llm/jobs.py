@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliocrop.llm import chat_tree, exact_index, language, packing, repeated_passages, suffix_overlap
+from heliocrop.llm import (
+    chat_tree,
+    exact_index,
+    language,
+    packing,
+    repeated_lines,
+    repeated_passages,
+    shingle_join,
+    suffix_overlap,
+    token_trees,
+    warc,
+)
 from heliocrop.session import work_path
 from heliocrop.sources.tables import read_table
 
@@ -66,10 +77,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: its token range and digest, and its place in a training sequence."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    pieces = packing.pieces(docs, "text", PACKING_TOKENIZER)
-    stored = work_path(spark, "pieces")
-    pieces.select("row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(stored)
-    return packing.pack(spark.read.parquet(stored), ["doc_id", "piece"])
+    return packing.pack_documents(docs, PACKING_TOKENIZER)
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
@@ -85,3 +93,41 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2(trained, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the size of its shingle set and the least document of its near-duplicate group."""
+    found = shingle_join.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, read back from the archive just written: payload size and digest, and what its record refers to."""
+    archive = work_path(spark, "warc")
+    warc.write_archive(read_table(spark, data_dir, "pages"), archive)
+    found = warc.read_archive(spark, archive).select(
+        F.col("page_id").cast("long").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+    size = found.filter("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("first_bytes")
+    )
+    return found.join(size, "refers_to", "left").select(
+        "page_id", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without runs of lines that stood earlier, and how many lines went."""
+    found = repeated_lines.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", F.col("kept").alias("text"), "n_removed")
+
+
+def recounted_tokens(documents: DataFrame) -> DataFrame:
+    """Per document: tokens before and after its ``edits``, and how many characters had to be encoded again."""
+    trees = token_trees.build_trees(documents.select("doc_id", "text", "edits"), "text", CHAT_RANKS)
+    found = token_trees.apply_edits(trees, F.col("row.text"), F.col("row.edits"), CHAT_RANKS)
+    return found.select("row.row.doc_id", "tokens_before", "tokens_after", "chars_encoded", F.length("edited").alias("n_chars"))

@@ -139,3 +139,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         F.when(known, F.col("best")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(known, F.col("value")).otherwise(0.0).alias("score"),
     )
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.1) -> DataFrame:
+    """The documents in one of the model's languages; those it cannot place go."""
+    found = identify(docs, model, text)
+    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from heliocrop.llm.encoding import WordEncoder
 from heliocrop.llm.frames import with_computed
+from heliocrop.session import work_path
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -155,3 +156,15 @@ def _placer(placements: list[Placement]) -> Column:
             yield pd.DataFrame({"sequence_id": found[:, 3] + rank.to_numpy() - found[:, 1], "offset": found[:, 4]})
 
     return place
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Cuts, digests and places all documents in one go.
+
+    Returns per piece its document's id, ``piece``, ``start``, ``length``, the
+    CRC-32 of its ids, and its place: ``sequence_id`` and ``offset``.
+    """
+    stored = work_path(docs.sparkSession, "pieces")
+    cut = pieces(docs, text, tokenizer_file)
+    cut.select(f"row.{doc_id}", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(stored)
+    return pack(docs.sparkSession.read.parquet(stored), [doc_id, "piece"])
