@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliocrop.llm.frames import stored
+
 
 def _stars(edges: DataFrame, large: bool) -> DataFrame:
     """Links each node's neighbours to its least one: the larger neighbours, or the smaller and itself.
@@ -25,15 +27,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the component's least node, for all but those least nodes.
 
     ``edges`` has columns ``a`` and ``b`` with ``a`` > ``b``.  Each round is
-    checkpointed; rounds grow with the logarithm of the longest path.
+    stored; rounds grow with the logarithm of the longest path.
     """
     def mark(rows: DataFrame) -> tuple:
         return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    edges = edges.distinct().checkpoint()
+    edges = stored(edges.distinct(), "edges")
     before = mark(edges)
     while True:
-        edges = _stars(_stars(edges, large=True), large=False).checkpoint()
+        edges = stored(_stars(_stars(edges, large=True), large=False), "edges")
         after = mark(edges)
         if after == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliocrop.session import work_path
+from heliocrop.llm.frames import stored
 
 #: ASCII white space, which does not count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -73,21 +73,17 @@ def build_index(rows: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     spark = rows.sparkSession
     first = F.min(F.struct((-F.col("size")).alias("size"), F.col("doc_id")))
     entries = rows.groupBy("hash", "digest").agg(first["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
-    staged = work_path(spark, "text-entries")
     key_range = F.shiftright("hash", 60 - RANGE_BITS).cast("int")
-    entries.withColumn("key_range", key_range).write.parquet(staged)
-    entries = spark.read.parquet(staged)
+    entries = stored(entries.withColumn("key_range", key_range), "text-entries")
 
     counts = np.zeros(1 << RANGE_BITS, np.int64)
     for row in entries.groupBy("key_range").count().toLocalIterator():
         counts[row["key_range"]] = row["count"]
     buckets = directory(counts, capacity)
     table = spark.createDataFrame([(i, int(b)) for i, b in enumerate(buckets)], "key_range int, bucket int")
-    index = work_path(spark, "text-index")
     owned = entries.join(F.broadcast(table), "key_range").drop("key_range")
     owned = owned.repartition(int(buckets.max()) + 1, "bucket").sortWithinPartitions("bucket", "hash", "digest")
-    owned.write.parquet(index)
-    return spark.read.parquet(index)
+    return stored(owned, "text-index")
 
 
 def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:

@@ -129,5 +129,5 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def recounted_tokens(documents: DataFrame) -> DataFrame:
     """Per document: tokens before and after its ``edits``, and how many characters had to be encoded again."""
     trees = token_trees.build_trees(documents.select("doc_id", "text", "edits"), "text", CHAT_RANKS)
-    found = token_trees.apply_edits(trees, F.col("row.text"), F.col("row.edits"), CHAT_RANKS)
+    found = token_trees.apply_edits(trees, ["row", "text"], F.col("row.edits"), CHAT_RANKS)
     return found.select("row.row.doc_id", "tokens_before", "tokens_after", "chars_encoded", F.length("edited").alias("n_chars"))

@@ -104,7 +104,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
         return {"found": pa.array([np.packbits(row).tobytes() for row in presence(texts)], pa.binary())}
 
-    rows = with_computed(sample, F.col(text), compute, "found binary").select(f"row.{doc_id}", f"row.{lang}", "found")
+    rows = with_computed(sample, text, compute, "found binary").select(f"row.{doc_id}", f"row.{lang}", "found")
     rows = sorted(rows.toLocalIterator(), key=lambda r: (str(r[1]), r[0]))
     bits = np.frombuffer(b"".join(r["found"] for r in rows), np.uint8).reshape(len(rows), -1)
     return fit(np.unpackbits(bits, axis=1, count=sum(_WIDTHS)).astype(bool), [str(r[1]) for r in rows])
@@ -134,7 +134,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         return {"best": pa.array(languages, pa.string()).take(pa.array(best)), "value": pa.array(value)}
 
     known = has_letter(F.col("row")[text]) & F.col("best").isNotNull()
-    return with_computed(docs, F.col(text), compute, "best string, value double").select(
+    return with_computed(docs, text, compute, "best string, value double").select(
         "row",
         F.when(known, F.col("best")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(known, F.col("value")).otherwise(0.0).alias("score"),

@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliocrop.llm.encoding import WordEncoder
-from heliocrop.llm.frames import with_computed
-from heliocrop.session import work_path
+from heliocrop.llm.frames import stored, with_computed
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -106,13 +105,13 @@ def pieces(docs: DataFrame, text: str, tokenizer_file: str, capacity: int = SEQU
     A null text counts as empty and has the end mark alone.  ``tokenizer_file``
     is opened by the executors; a relative name is looked up in ``TOKENIZER_DIR``.
     """
-    encoders: list[WordEncoder] = []
 
-    def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        if not encoders:
-            encoders.append(WordEncoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)))
+    def start() -> WordEncoder:
+        return WordEncoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file))
+
+    def compute(encoder: WordEncoder, texts: pa.Array) -> dict[str, pa.Array]:
         out = []
-        for ids in encoders[0].encode(texts.cast(pa.binary()).to_pylist()):
+        for ids in encoder.encode(texts.cast(pa.binary()).to_pylist()):
             ids += END_OF_DOCUMENT.to_bytes(4, "little")
             cuts = range(0, len(ids), 4 * capacity)
             parts = (ids[at : at + 4 * capacity] for at in cuts)
@@ -121,7 +120,7 @@ def pieces(docs: DataFrame, text: str, tokenizer_file: str, capacity: int = SEQU
         return {"pieces": pa.array([[dict(zip(kind.names, p, strict=True)) for p in x] for x in out], pa.list_(kind))}
 
     schema = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
-    return with_computed(docs, F.col(text), compute, schema).select("row", F.inline("pieces"))
+    return with_computed(docs, text, compute, schema, start=start).select("row", F.inline("pieces"))
 
 
 def pack(items: DataFrame, key: list[str], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -164,7 +163,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
     Returns per piece its document's id, ``piece``, ``start``, ``length``, the
     CRC-32 of its ids, and its place: ``sequence_id`` and ``offset``.
     """
-    stored = work_path(docs.sparkSession, "pieces")
     cut = pieces(docs, text, tokenizer_file)
-    cut.select(f"row.{doc_id}", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(stored)
-    return pack(docs.sparkSession.read.parquet(stored), [doc_id, "piece"])
+    cut = cut.select(f"row.{doc_id}", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(stored(cut, "pieces"), [doc_id, "piece"])

@@ -90,7 +90,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     content = F.col(text).cast("string")
     place = F.struct(order_key(F.col(doc_id)).alias("id"), F.xxhash64(content).alias("text_hash"))
     schema = "runs array<struct<fingerprint: long, around: long, low: int, high: int>>"
-    found = with_computed(docs.select(place.alias("doc"), content.alias("text")), F.col("text"), _windows, schema)
+    found = with_computed(docs.select(place.alias("doc"), content.alias("text")), "text", _windows, schema)
     runs = found.select("row.doc", F.inline("runs"))
 
     here = F.struct("doc", "low")
@@ -100,6 +100,6 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     later = later.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("later"))
 
     marked = docs.select(F.struct("*").alias("row"), place.alias("doc")).join(later, "doc", "left")
-    out = with_computed(marked, F.col("row")[text], _without_runs, "kept string, n_removed long", F.col("later"))
+    out = with_computed(marked, ["row", text], _without_runs, "kept string, n_removed long", F.col("later"))
     kept = F.when(F.col("row.row")[text].isNotNull(), F.col("kept"))
     return out.select("row.row", kept.alias("kept"), "n_removed")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliocrop.llm.frames import order_key, shared_keys, with_computed
+from heliocrop.llm.frames import order_key, shared_keys, stored, with_computed
 from heliocrop.llm.words import SPACED, Words, hash_words, mix, ragged, window_hashes, windows_within
 
 WINDOW = 13
@@ -94,10 +94,15 @@ def _shared_paths(texts: pa.Array, anchors: pa.Array) -> dict[str, pa.Array]:
     paths = Paths(hash_words(texts, SPACED), WINDOW)
     keys, owner = _of_text(anchors)
     keep = _found(paths.anchor, paths.text, keys.to_numpy().view(np.uint64), owner) >= 0
-    edges = paths.edge[np.repeat(keep, paths.size)]
+    # Half an edge's hash will do: edges are only compared under one anchor.
+    edges = (paths.edge[np.repeat(keep, paths.size)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
     found = pa.StructArray.from_arrays(
-        [pa.array(paths.name[keep].view(np.int64)), ragged(edges.view(np.int64), paths.size[keep], pa.int64())],
-        ["path", "edges"],
+        [
+            pa.array(paths.name[keep].view(np.int64)),
+            pa.array(paths.anchor[keep].view(np.int64)),
+            ragged(edges, paths.size[keep], pa.int32()),
+        ],
+        ["path", "anchor", "edges"],
     )
     dealt = np.append(0, np.cumsum(np.bincount(paths.text[keep], minlength=len(texts))))
     return {"paths": pa.ListArray.from_arrays(pa.array(dealt, pa.int32()), found)}
@@ -140,40 +145,41 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     stand in a document of smaller id, joined by one space.
     """
     body = docs.select(F.struct("*").alias("row"), order_key(F.col(doc_id)).alias("doc"))
-    content = F.col("row")[text]
     texts = docs.select(order_key(F.col(doc_id)).alias("doc"), F.col(text).cast("string").alias("text"))
-    keys = with_computed(texts, F.col("text"), _anchors, "keys array<long>")
+    keys = with_computed(texts, "text", _anchors, "keys array<long>")
     known = shared_keys(keys.select("row.doc", F.explode("keys").alias("key")))
-    known = known.groupBy("doc").agg(F.collect_set("key").alias("anchors"))
+    known = stored(known.groupBy("doc").agg(F.collect_set("key").alias("anchors")), "shared-anchors")
 
-    schema = "paths array<struct<path: long, edges: array<long>>>"
-    found = with_computed(body.join(known, "doc"), content, _shared_paths, schema, F.col("anchors"))
-    repeated = _repeated_edges(found.select("row.doc", F.inline("paths")))
+    schema = "paths array<struct<path: long, anchor: long, edges: array<int>>>"
+    found = with_computed(texts.join(known, "doc"), "text", _shared_paths, schema, F.col("anchors"))
+    repeated = _repeated_edges(stored(found.select("row.doc", F.inline("paths")), "paths-of-documents"))
     repeated = repeated.groupBy("doc").agg(F.collect_set(F.struct("path", "mask")).alias("repeated"))
     schema = "n_words long, n_removed long, kept string"
-    out = with_computed(body.join(repeated, "doc", "left"), content, _kept_words, schema, F.col("repeated"))
+    marked = body.join(stored(repeated, "repeated-edges"), "doc", "left")
+    out = with_computed(marked, ["row", text], _kept_words, schema, F.col("repeated"))
     return out.select("row.row", "n_words", "n_removed", "kept")
 
 
 def _repeated_edges(on_path: DataFrame) -> DataFrame:
     """Per document and path, the bits of the edges that a smaller document has too.
 
-    ``on_path`` has ``doc``, ``path`` and the path's ``edges``.
+    ``on_path`` has ``doc``, ``path``, and the path's ``anchor`` and ``edges``.
     """
-    paths = on_path.groupBy("path", "edges").agg(F.min("doc").alias("first"))
-    edges = paths.select("path", "first", F.posexplode("edges").alias("bit", "edge"))
-    branching = edges.groupBy("edge").agg(F.min("first").alias("edge_first"), F.count("*").alias("paths"))
-    branching = edges.join(branching.filter("paths > 1"), "edge").filter("edge_first < first")
+    paths = stored(on_path.groupBy("path", "anchor", "edges").agg(F.min("doc").alias("first")), "paths")
+    edges = paths.select("path", "anchor", "first", F.posexplode("edges").alias("bit", "edge"))
+    edges = edges.select("path", "first", "bit", F.xxhash64("anchor", "edge").alias("edge"))
+    branching = edges.groupBy("edge").agg(F.min("first").alias("edge_first"), F.max("first").alias("edge_last"))
+    branching = edges.join(branching.filter("edge_first < edge_last"), "edge").filter("edge_first < first")
     branching = branching.groupBy("path").agg(F.collect_list(F.struct("bit", "edge_first")).alias("earlier"))
     known = paths.select("path", "first", F.size("edges").alias("size")).join(branching, "path", "left")
 
-    one = F.lit(1).cast("long")
-    whole = F.when(F.col("first") < F.col("doc"), F.expr("shiftleft(1L, size) - 1")).otherwise(F.lit(0).cast("long"))
+    none = F.lit(0).cast("long")
+    whole = F.when(F.col("first") < F.col("doc"), F.expr("shiftleft(1L, size) - 1")).otherwise(none)
     mask = F.aggregate(
         F.coalesce("earlier", F.array().cast("array<struct<bit: int, edge_first: bigint>>")),
         whole,
         lambda bits, e: bits.bitwiseOR(
-            F.when(e["edge_first"] < F.col("doc"), F.call_function("shiftleft", one, e["bit"])).otherwise(F.lit(0).cast("long"))
+            F.when(e["edge_first"] < F.col("doc"), F.call_function("shiftleft", F.lit(1).cast("long"), e["bit"])).otherwise(none)
         ),
     )
     marked = on_path.select("doc", "path").join(known, "path").select("doc", "path", mask.alias("mask"))

@@ -31,9 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliocrop.llm.components import connected_components
-from heliocrop.llm.frames import order_key, shared_keys, text_slices, with_computed
+from heliocrop.llm.frames import order_key, shared_keys, stored, text_slices, with_computed
 from heliocrop.llm.words import SPACED_LOWER, hash_words, mix, ragged, window_hashes, windows_within
-from heliocrop.session import work_path
 
 SHINGLE_WORDS = 5
 #: Cells of the frequency count, by the leading bits of a shingle's hash.
@@ -72,8 +71,9 @@ def frequency_levels(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
-            for part in text_slices(batch):
-                hashes, _ = _shingles(part.column("text").fill_null(""))
+            texts = batch.column(0).fill_null("")
+            for at, rows in text_slices(texts):
+                hashes, _ = _shingles(texts.slice(at, rows))
                 total += np.bincount((hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64), minlength=CELLS)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total[cells])], ["cell", "n"])
@@ -113,7 +113,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, levels) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node = query = None
         for batch in batches:
-            for part in text_slices(batch):
+            for at, rows in text_slices(batch.column("text")):
+                part = batch.slice(at, rows)
                 sets, first = _sets(part.column("text"), levels.value)
                 keep = []
                 for i, b in enumerate(part.column("b").to_pylist()):
@@ -148,21 +149,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             "keys": ragged(sets[rare].view(np.int64), np.bincount(owner[rare], minlength=len(size)), pa.int64()),
         }
 
-    described = with_computed(docs, F.col("text"), describe, "n_shingles long, node long, keys array<long>")
-    members, listed = work_path(spark, "shingle-sets"), work_path(spark, "shared-shingles")
-    described.select("row.doc", "n_shingles", "node").write.parquet(members)
-    shared_keys(described.select(F.col("node").alias("doc"), F.explode("keys").alias("key"))).distinct().write.parquet(listed)
-    members, listed = spark.read.parquet(members), spark.read.parquet(listed)
+    described = with_computed(docs, "text", describe, "n_shingles long, node long, keys array<long>")
+    members = stored(described.select("row.doc", "n_shingles", "node"), "shingle-sets")
+    keys = described.select(F.col("node").alias("doc"), F.explode("keys").alias("key"))
+    listed = stored(shared_keys(keys), "shared-shingles")
 
     nodes = members.filter("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.min("n_shingles").alias("size"))
     near = nodes.join(listed.select(F.col("doc").alias("node")).distinct(), "node", "left_semi")
     texts = docs.dropDuplicates(["doc"]).join(near, "doc").select("node", "text")
 
     to_first = listed.filter("doc > first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
-    links = _verified(_alike_in_size(to_first, nodes), texts, levels).checkpoint()
+    links = stored(_verified(_alike_in_size(to_first, nodes), texts, levels), "links")
     groups = connected_components(links)
     apart = _alike_in_size(_between_components(listed, groups).join(to_first, ["a", "b"], "left_anti"), nodes)
-    links = links.union(_verified(apart, texts, levels))
+    links = links.union(stored(_verified(apart, texts, levels), "links"))
     groups = connected_components(links)
 
     named = nodes.join(groups, "node", "left").select("node", "doc", F.coalesce("component", "node").alias("component"))

@@ -199,16 +199,16 @@ def overlaps(
     for ids, texts in benchmark_blocks(benchmark, item, item_text):
         probes = build_probes(ids, texts, window)
         if found is None:
-            found = _search_block(docs, F.col(text), probes, window)
+            found = _search_block(docs, [text], probes, window)
         else:
-            more = _search_block(found, F.col("row")[text], probes, window)
+            more = _search_block(found, ["row", text], probes, window)
             found = more.select(
                 "row.row", "n_words", F.concat(F.col("row.matches"), "matches").alias("matches")
             )
     return found
 
 
-def _search_block(df: DataFrame, text: Column, probes: Probes | None, window: int) -> DataFrame:
+def _search_block(df: DataFrame, text: list[str], probes: Probes | None, window: int) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(probes and tuple(probes))
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:

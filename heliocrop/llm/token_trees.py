@@ -13,6 +13,7 @@ new stretch and the others become empty, so the tree keeps its shape.
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -116,18 +117,15 @@ class TokenTree:
 
 def build_trees(docs: DataFrame, text: str, ranks_file: str) -> DataFrame:
     """Each document as struct ``row`` with its ``tree``, to be stored beside it. Null counts as empty."""
-    counts: list[TokenCounts] = []
 
-    def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        if not counts:
-            counts.append(TokenCounts(ranks_file))
-        trees = (TokenTree.build(text, counts[0]).sums.tobytes() for text in texts.to_pylist())
+    def compute(counts: TokenCounts, texts: pa.Array) -> dict[str, pa.Array]:
+        trees = (TokenTree.build(text, counts).sums.tobytes() for text in texts.to_pylist())
         return {"tree": pa.array(trees, pa.binary())}
 
-    return with_computed(docs, F.col(text), compute, "tree binary")
+    return with_computed(docs, text, compute, "tree binary", start=partial(TokenCounts, ranks_file))
 
 
-def apply_edits(trees: DataFrame, text: Column, edits: Column, ranks_file: str) -> DataFrame:
+def apply_edits(trees: DataFrame, text: list[str], edits: Column, ranks_file: str) -> DataFrame:
     """Applies each row's edits to its text and ``tree``.
 
     ``edits`` is an array of (``start``, ``end``, ``new``) in characters of the
@@ -136,11 +134,8 @@ def apply_edits(trees: DataFrame, text: Column, edits: Column, ranks_file: str)
     with ``edited``, the new ``tree``, token counts before and after, and the
     characters that were encoded.
     """
-    counts: list[TokenCounts] = []
 
-    def compute(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> dict[str, pa.Array]:
-        if not counts:
-            counts.append(TokenCounts(ranks_file))
+    def compute(counts: TokenCounts, texts: pa.Array, trees: pa.Array, edits: pa.Array) -> dict[str, pa.Array]:
         out = []
         for text, sums, changes in zip(texts.to_pylist(), trees.to_pylist(), edits.to_pylist(), strict=True):
             tree, encoded = TokenTree(np.frombuffer(sums, np.int32).reshape(-1, 2).copy()), 0
@@ -148,7 +143,7 @@ def apply_edits(trees: DataFrame, text: Column, edits: Column, ranks_file: str)
             for c in sorted(changes or (), key=lambda c: (c["start"], c["end"]), reverse=True):
                 start = min(max(c["start"], 0), len(text))
                 end = min(max(c["end"], start), len(text))
-                text, size = tree.edit(text, start, end, c["new"] or "", counts[0])
+                text, size = tree.edit(text, start, end, c["new"] or "", counts)
                 encoded += size
             out.append((text, tree.sums.tobytes(), before, tree.tokens, encoded))
         kinds = (pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
@@ -157,4 +152,6 @@ def apply_edits(trees: DataFrame, text: Column, edits: Column, ranks_file: str)
         return {n: pa.array(c, k) for n, c, k in zip(names, columns, kinds, strict=True)}
 
     schema = "edited string, tree binary, tokens_before long, tokens_after long, chars_encoded long"
-    return with_computed(trees, text, compute, schema, F.col("tree"), edits)
+    return with_computed(
+        trees, text, compute, schema, F.col("tree"), edits, start=partial(TokenCounts, ranks_file)
+    )
