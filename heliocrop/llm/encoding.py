@@ -7,6 +7,7 @@ ids wherever it stands, so its ids can be reused.
 
 from __future__ import annotations
 
+import os
 import re
 
 from tokenizers import Tokenizer
@@ -14,15 +15,19 @@ from tokenizers import Tokenizer
 #: ASCII letters, then at most one run of closing punctuation: exactly one or two pre-tokens.
 _PLAIN = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
 
+#: Words that the library encodes at once; its results take far more memory than the ids.
+_BATCH = 1_000
+
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+    """Encodes a text to little-endian unsigned 32-bit ids.
 
     Beyond ``most_known`` remembered words they are forgotten and collected anew,
     which bounds memory and changes no ids.
     """
 
-    def __init__(self, tokenizer_file: str, most_known: int = 600_000):
+    def __init__(self, tokenizer_file: str, most_known: int = 400_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.most_known = most_known
@@ -43,14 +48,17 @@ class WordEncoder:
                 self.chunks[chunk] = self._piece(plain[1].lower()) + self._piece(plain[2])
             else:
                 others.append(chunk)
-        encoded = self.tokenizer.encode_batch_fast([c.decode() for c in others], add_special_tokens=False)
-        for chunk, found in zip(others, encoded, strict=True):
-            self.chunks[chunk] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        for at in range(0, len(others), _BATCH):
+            some = others[at : at + _BATCH]
+            encoded = self.tokenizer.encode_batch_fast([c.decode() for c in some], add_special_tokens=False)
+            for chunk, found in zip(some, encoded, strict=True):
+                self.chunks[chunk] = b"".join(i.to_bytes(4, "little") for i in found.ids)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each UTF-8 text, as bytes."""
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text, as bytes."""
         if len(self.chunks) > self.most_known:
             self.chunks, self.pieces = {}, {b"": b""}
-        split = [text.split() for text in texts]
-        self._learn({chunk for chunks in split for chunk in chunks if chunk not in self.chunks})
-        return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
+        chunks = text.split()
+        if unseen := {chunk for chunk in chunks if chunk not in self.chunks}:
+            self._learn(unseen)
+        return b"".join(map(self.chunks.__getitem__, chunks))

@@ -70,23 +70,32 @@ def features(found: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit(found: np.ndarray, labels: list[str]) -> LanguageModel:
-    """Kernel ridge regression of each language against the rest, on Nyström features."""
+def fit(packed: np.ndarray, labels: list[str]) -> LanguageModel:
+    """Kernel ridge regression of each language against the rest, on Nyström features.
+
+    ``packed`` has the presence of each text as bits; few rows are unpacked at a time.
+    """
+
+    def rows(at: np.ndarray) -> np.ndarray:
+        return features(np.unpackbits(packed[at], axis=1, count=sum(_WIDTHS)))
+
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((sum(_WIDTHS), 0), np.float32))
-    x, label = features(found), np.array(labels)
+    label = np.array(labels)
     chosen = np.concatenate([np.flatnonzero(label == k)[:LANDMARKS_PER_LANGUAGE] for k in languages])
-    landmarks = x[chosen]
+    landmarks = rows(chosen)
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     sound = values > 1e-6 * values[-1]
-    to_features = landmarks.T @ (vectors[:, sound] / np.sqrt(values[sound]))
-    z = x @ to_features
+    to_features = landmarks.T @ (vectors[:, sound] / np.sqrt(values[sound])).astype(np.float32)
+    blocks = np.array_split(np.arange(len(label)), -(-len(label) // _ROWS))
+    z = np.concatenate([rows(at) @ to_features for at in blocks]).astype(np.float64)
     target = (label[:, None] == np.array(languages)).astype(np.float64)
     # Each language weighs the same, however many texts it has.
     weight = 1 / target.sum(0)[target.argmax(1)]
     gram = (z * weight[:, None]).T @ z + RIDGE * np.eye(z.shape[1])
-    return LanguageModel(languages, (to_features @ np.linalg.solve(gram, (z * weight[:, None]).T @ target)).astype(np.float32))
+    solution = np.linalg.solve(gram, (z * weight[:, None]).T @ target)
+    return LanguageModel(languages, to_features @ solution.astype(np.float32))
 
 
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -106,8 +115,8 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
 
     rows = with_computed(sample, text, compute, "found binary").select(f"row.{doc_id}", f"row.{lang}", "found")
     rows = sorted(rows.toLocalIterator(), key=lambda r: (str(r[1]), r[0]))
-    bits = np.frombuffer(b"".join(r["found"] for r in rows), np.uint8).reshape(len(rows), -1)
-    return fit(np.unpackbits(bits, axis=1, count=sum(_WIDTHS)).astype(bool), [str(r[1]) for r in rows])
+    bits = np.frombuffer(b"".join(r["found"] for r in rows), np.uint8).reshape(len(rows), -(-sum(_WIDTHS) // 8))
+    return fit(bits, [str(r[1]) for r in rows])
 
 
 def has_letter(text: Column) -> Column:

@@ -111,8 +111,8 @@ def pieces(docs: DataFrame, text: str, tokenizer_file: str, capacity: int = SEQU
 
     def compute(encoder: WordEncoder, texts: pa.Array) -> dict[str, pa.Array]:
         out = []
-        for ids in encoder.encode(texts.cast(pa.binary()).to_pylist()):
-            ids += END_OF_DOCUMENT.to_bytes(4, "little")
+        for text in texts.cast(pa.binary()):
+            ids = encoder.encode(text.as_py()) + END_OF_DOCUMENT.to_bytes(4, "little")
             cuts = range(0, len(ids), 4 * capacity)
             parts = (ids[at : at + 4 * capacity] for at in cuts)
             out.append([(n, n * capacity, len(part) // 4, part) for n, part in enumerate(parts)])

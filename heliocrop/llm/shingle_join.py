@@ -24,6 +24,7 @@ nothing.  Rows with equal ids count as one document, and a null id as the smalle
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ SHINGLE_WORDS = 5
 #: Cells of the frequency count, by the leading bits of a shingle's hash.
 _CELL_BITS = 18
 CELLS = 1 << _CELL_BITS
+#: Candidate pairs are compared in so many parts, of which only one has its texts on disk at a time.
+_COMPARING_ROUNDS = 4
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,10 +108,11 @@ def reaches_overlap(query: np.ndarray, other: np.ndarray) -> bool:
     return found + len(query) - rare >= required and found + hits(query[rare:]) >= required
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, levels) -> DataFrame:
-    """The pairs (``a`` > ``b``) of nodes that link. ``texts`` has ``node`` and ``text``."""
-    sides = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text")), "a")
-    sides = sides.join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, levels) -> DataFrame:
+    """The pairs (``a`` > ``b``) of nodes that link, settled on the texts of their first documents."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.join(wanted, "node").select("node", "doc", "text_hash")
+    texts = stored(docs.join(wanted, ["doc", "text_hash"]).select("node", "text"), "texts-to-compare")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node = query = None
@@ -123,7 +127,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, levels) -> DataFrame:
                     keep.append(reaches_overlap(query, sets[first[i] : first[i + 1]]))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return sides.mapInArrow(check, "a long, b long")
+    links = []
+    for turn in range(_COMPARING_ROUNDS):
+        sides = pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(_COMPARING_ROUNDS)) == turn)
+        sides = sides.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text")), "a")
+        sides = sides.join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
+        links.append(stored(sides.mapInArrow(check, "a long, b long"), "links"))
+    return reduce(DataFrame.union, links)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -134,6 +144,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     spark = docs.sparkSession
     docs = docs.select(order_key(F.col(doc_id)).alias("doc"), F.col(text).cast("string").alias("text"))
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
     levels = spark.sparkContext.broadcast(frequency_levels(docs, "text"))
 
     def describe(texts: pa.Array) -> dict[str, pa.Array]:
@@ -150,19 +161,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         }
 
     described = with_computed(docs, "text", describe, "n_shingles long, node long, keys array<long>")
-    members = stored(described.select("row.doc", "n_shingles", "node"), "shingle-sets")
+    members = stored(described.select("row.doc", "row.text_hash", "n_shingles", "node"), "shingle-sets")
     keys = described.select(F.col("node").alias("doc"), F.explode("keys").alias("key"))
     listed = stored(shared_keys(keys), "shared-shingles")
 
-    nodes = members.filter("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.min("n_shingles").alias("size"))
-    near = nodes.join(listed.select(F.col("doc").alias("node")).distinct(), "node", "left_semi")
-    texts = docs.dropDuplicates(["doc"]).join(near, "doc").select("node", "text")
+    place = F.min(F.struct("doc", "text_hash"))
+    nodes = members.filter("n_shingles > 0").groupBy("node").agg(place.alias("place"), F.min("n_shingles").alias("size"))
+    nodes = stored(nodes.select("node", "place.*", "size"), "nodes")
 
     to_first = listed.filter("doc > first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
-    links = stored(_verified(_alike_in_size(to_first, nodes), texts, levels), "links")
+    to_first = stored(_alike_in_size(to_first, nodes), "pairs")
+    links = _verified(to_first, nodes, docs, levels)
     groups = connected_components(links)
-    apart = _alike_in_size(_between_components(listed, groups).join(to_first, ["a", "b"], "left_anti"), nodes)
-    links = links.union(stored(_verified(apart, texts, levels), "links"))
+    apart = _between_components(listed, groups).join(to_first, ["a", "b"], "left_anti")
+    links = links.union(_verified(stored(_alike_in_size(apart, nodes), "pairs"), nodes, docs, levels))
     groups = connected_components(links)
 
     named = nodes.join(groups, "node", "left").select("node", "doc", F.coalesce("component", "node").alias("component"))
