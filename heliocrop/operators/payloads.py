@@ -4,12 +4,14 @@ One body is a JSON object of about 1 MB: an ``hourly`` section of parallel
 arrays (``time`` and one per measure), a ``daily`` section (``time``,
 ``sunrise``, ``sunset``, ``daylight_duration``) and a units map for each.
 
-Each well-formed body is parsed exactly once.  ``decode`` is a single
-``from_json`` with an explicit schema and a corrupt-record column; every check
-and the flattening read that one struct.  Only a body the typed layout cannot
-hold (the corrupt-record column is set) is looked at again: its key listing
-tells invalid JSON from a valid object with odd values, and a text-typed parse
-keeps the good elements of an array that holds a stray string.  Filtering on the verdict *after* decoding would let the
+Each well-formed body is parsed exactly once.  ``decode`` is a single strict
+``from_json`` of the body as the only element of an array, so that trailing text
+or a second body is an error; every check and the flattening read that one
+struct.  Only a body the typed layout cannot hold is looked at again: a strict
+parser tells invalid JSON from a valid object with odd values, whose good array
+elements are kept while text in number arrays becomes null.  A body with more
+arrays than the known variables has them counted by name for the length check.
+Filtering on the verdict *after* decoding would let the
 optimizer copy ``from_json`` into the pushed-down filter and parse every body
 again, so the flattening uses a generator over ``when(accepted, rows)``
 instead: rejected bodies simply generate no rows.
@@ -28,86 +30,95 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from heliocrop.schemas import (
     DAILY_VARIABLES,
     HOURLY_MEASURES,
     INTEGER_MEASURES,
     PAYLOAD,
-    PAYLOAD_TEXT,
     unit_column,
 )
 
 REASONS = ("empty", "malformed", "missing_section", "missing_units", "no_rows", "ragged")
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 _JSON_SPACE = " \t\n\r"
+_JSON_TEXT = r'"(?:[^"\\]|\\.)*"'
+_WRAPPED = StructType([StructField("b", ArrayType(PAYLOAD)), StructField("_corrupt_record", StringType())])
+_BY_NAME = "hourly map<string, string>, hourly_units map<string, string>, daily map<string, string>, daily_units map<string, string>"
 
 
 def decode(body: Column | str = "body") -> Column:
-    """The body as a ``PAYLOAD`` struct (typed parse); null for an empty body."""
+    """The body as the only element of ``b``; ``_corrupt_record`` is set if it does not fit."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, PAYLOAD, _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit('{"b":['), b, F.lit("]}")), _WRAPPED, _JSON_OPTIONS)
 
 
-def decode_as_text(body: Column) -> Column:
-    """The body parsed with ``PAYLOAD_TEXT`` (every array element as text)."""
-    return F.from_json(body, PAYLOAD_TEXT, _JSON_OPTIONS)
+def _typed_by_name(sections: Column, body: Column) -> Column:
+    """A ``PAYLOAD`` struct from sections whose values are still JSON text."""
 
+    def texts(value: Column) -> Column:
+        return F.from_json(value, "array<string>", _JSON_OPTIONS)
 
-def typed_from_text(t: Column) -> Column:
-    """A ``PAYLOAD`` struct from a text-typed parse, elements cast one by one."""
+    def numbers(value: Column) -> Column:
+        only_numbers = F.regexp_replace(value, _JSON_TEXT, '"-"')  # text is no number, whatever it says
+        return F.transform(texts(only_numbers), lambda x: x.try_cast("double"))
 
-    def numbers(arr: Column) -> Column:
-        return F.transform(arr, lambda x: x.try_cast("double"))
+    def section(name: str, as_text: tuple[str, ...], as_numbers: tuple[str, ...]) -> Column:
+        get = lambda v: F.try_element_at(sections[name], F.lit(v))
+        fields = [texts(get(v)).alias(v) for v in as_text] + [numbers(get(v)).alias(v) for v in as_numbers]
+        return F.when(sections[name].isNotNull(), F.struct(*fields)).alias(name)
 
-    hourly = F.when(
-        t["hourly"].isNotNull(),
-        F.struct(
-            t["hourly"]["time"].alias("time"),
-            *[numbers(t["hourly"][m]).alias(m) for m in HOURLY_MEASURES],
-        ),
-    )
-    daily = F.when(
-        t["daily"].isNotNull(),
-        F.struct(
-            t["daily"]["time"].alias("time"),
-            t["daily"]["sunrise"].alias("sunrise"),
-            t["daily"]["sunset"].alias("sunset"),
-            numbers(t["daily"]["daylight_duration"]).alias("daylight_duration"),
-        ),
-    )
     return F.struct(
-        hourly.alias("hourly"),
-        t["hourly_units"].alias("hourly_units"),
-        daily.alias("daily"),
-        t["daily_units"].alias("daily_units"),
-        t["_corrupt_record"].alias("_corrupt_record"),
+        section("hourly", ("time",), HOURLY_MEASURES),
+        sections["hourly_units"].alias("hourly_units"),
+        section("daily", ("time", "sunrise", "sunset"), ("daylight_duration",)),
+        sections["daily_units"].alias("daily_units"),
+        body.alias("_corrupt_record"),
     )
 
 
 def with_payload(responses: DataFrame, only: Column | None = None) -> DataFrame:
-    """Adds ``payload``: the typed parse, or for flagged bodies the text-typed one.
+    """Adds ``payload``: the typed parse, or for bodies that do not fit it, one by name.
 
     Each parse is its own projected column, referenced several times, so the
     optimizer keeps one ``from_json`` of each per row instead of inlining it;
-    the text-typed parse runs only where the typed one flagged the record.
+    the second parse runs only where the typed one flagged the record.
     """
     strict = decode("body") if only is None else F.when(only, decode("body"))
-    flagged = F.col("_strict")["_corrupt_record"].isNotNull()
+    typed = F.col("_strict")
+    flagged = typed["_corrupt_record"].isNotNull() | (F.size(typed["b"]) != 1)
+    by_name = F.from_json("body", _BY_NAME, _JSON_OPTIONS)
     return (
         responses.withColumn("_strict", strict)
-        .withColumn("_text", F.when(flagged, decode_as_text(F.col("body"))))
+        .withColumn("_by_name", F.when(flagged, by_name))
         .withColumn(
             "payload",
-            F.when(F.col("_text").isNotNull(), typed_from_text(F.col("_text"))).otherwise(
-                F.col("_strict")
-            ),
+            F.when(flagged, _typed_by_name(F.col("_by_name"), F.col("body"))).otherwise(F.get(typed["b"], F.lit(0))),
         )
-        .drop("_strict", "_text")
+        .drop("_strict", "_by_name")
     )
 
 
+def _other_lengths_differ(body: Column, known: list[Column]) -> Column:
+    """Whether arrays of any name differ in length; looks only if there are more than the known ones."""
+    arrays = F.length(body) - F.length(F.replace(body, F.lit("["), F.lit("")))
+    expected = sum((F.when(a.isNotNull(), 1).otherwise(0) for a in known), F.lit(0))
+    sections = F.from_json(body, _BY_NAME, _JSON_OPTIONS)
+
+    def differ(section: Column) -> Column:
+        sizes = F.transform(F.map_values(section), lambda v: F.json_array_length(v))
+        return F.size(F.array_distinct(F.array_compact(sizes))) > 1
+
+    return F.when(arrays > expected, differ(sections["hourly"]) | differ(sections["daily"])).otherwise(F.lit(False))
+
+
 def _lengths_differ(arrays: list[Column]) -> Column:
     sizes = F.array_compact(F.array(*[F.when(a.isNotNull(), F.size(a)) for a in arrays]))
     return F.array_max(sizes) != F.array_min(sizes)
@@ -125,17 +136,24 @@ def verdict(payload: Column, body: Column) -> Column:
     # Only bodies with none of the four sections, or flagged by the parser,
     # pay for the key listing (a third parse).
     empty_object = nothing_known & (F.size(F.json_object_keys(body)) == 0)
-    json_null = corrupt.isNotNull() & (F.btrim(corrupt, F.lit(_JSON_SPACE)) == "null")
-    not_an_object = corrupt.isNotNull() & F.json_object_keys(body).isNull()
+    blank = corrupt.isNotNull() & F.btrim(corrupt, F.lit(_JSON_SPACE)).isin("", "null")
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    invalid = listed.isNull() | F.try_variant_get(listed, "$[1]", "variant").isNotNull()
+    not_an_object = corrupt.isNotNull() & (invalid | F.json_object_keys(body).isNull())
     hourly_arrays = [hourly["time"]] + [hourly[m] for m in HOURLY_MEASURES]
     daily_arrays = [daily["time"]] + [daily[v] for v in DAILY_VARIABLES]
     return (
-        F.when(body.isNull() | payload.isNull() | json_null | empty_object, F.lit("empty"))
+        F.when(body.isNull() | payload.isNull() | blank | empty_object, F.lit("empty"))
         .when(not_an_object, F.lit("malformed"))
         .when(hourly.isNull() | daily.isNull(), F.lit("missing_section"))
         .when(payload["hourly_units"].isNull() | payload["daily_units"].isNull(), F.lit("missing_units"))
         .when(hourly["time"].isNull() | (F.size(hourly["time"]) == 0), F.lit("no_rows"))
-        .when(_lengths_differ(hourly_arrays) | _lengths_differ(daily_arrays), F.lit("ragged"))
+        .when(
+            _lengths_differ(hourly_arrays)
+            | _lengths_differ(daily_arrays)
+            | _other_lengths_differ(body, hourly_arrays + daily_arrays),
+            F.lit("ragged"),
+        )
     )
 
 

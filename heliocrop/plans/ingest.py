@@ -67,18 +67,37 @@ def latest_accepted(judged: DataFrame) -> DataFrame:
     )
     return (
         meta.groupBy("site_id", "year")
-        .agg(F.max_by(F.when(accepted, F.col("response_id")), order).alias("response_id"))
-        .filter(F.col("response_id").isNotNull())
+        .agg(F.max(order).alias("latest"))
+        .filter(F.col("latest").isNotNull())
+        .select("site_id", "year", "latest.*")
     )
 
 
-def upserted_rows(judged: DataFrame, section: str) -> DataFrame:
-    """Rows of the latest accepted body of each site-year, for ``hourly`` or ``daily``."""
-    winners = latest_accepted(judged).select("response_id")
-    chosen = judged.join(winners, "response_id", "left_semi")
-    if section == "hourly":
-        return payloads.flatten_hourly(chosen)
-    return payloads.flatten_daily(chosen)
+def upserted_rows(
+    judged: DataFrame, section: str, archived: DataFrame | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of the latest accepted body of each site-year, for ``hourly`` or ``daily``.
+
+    Site-years of which ``archived`` has a later ``archived_at`` are left out.
+    """
+    winners = latest_accepted(judged)
+    if archived is not None:
+        winners = winners.join(archived, ["site_id", "year"], "left")
+        winners = winners.filter("archived_at is null or fetched_at >= archived_at")
+    chosen = judged.join(winners.select("response_id"), "response_id", "left_semi")
+    flatten = payloads.flatten_hourly if section == "hourly" else payloads.flatten_daily
+    return flatten(chosen, carry=tuple(carry))
+
+
+def update_archive(judged: DataFrame, section: str, path: str) -> str:
+    """Archives each site-year's latest accepted body, unless the archive has a later one.
+
+    Every archived row keeps its body's ``fetched_at``, so logs may be taken in
+    in any order.
+    """
+    archived = archive.archived_at(judged.sparkSession, path)
+    rows = upserted_rows(judged, section, archived, carry=("fetched_at",))
+    return archive.write_archive(rows, path)
 
 
 @dataclass(frozen=True)
@@ -106,8 +125,8 @@ def extract_job(responses: DataFrame, paths: ExtractPaths) -> DataFrame:
     """
     judged = _judged_once(responses)
     payloads.rejected_payloads(judged).write.mode("overwrite").parquet(paths.quarantine)
-    archive.write_archive(upserted_rows(judged, "hourly"), paths.hourly_archive)
-    archive.write_archive(upserted_rows(judged, "daily"), paths.daily_archive)
+    update_archive(judged, "hourly", paths.hourly_archive)
+    update_archive(judged, "daily", paths.daily_archive)
     hourly = payloads.flatten_hourly(judged, carry=("fetched_at",))
     daily = payloads.flatten_daily(judged, carry=("fetched_at",))
     staging.append_parquet(staging.staging_hourly_rows(hourly), paths.hourly_staging)
@@ -162,8 +181,8 @@ def refresh(
     if judged.filter(F.col("accepted")).limit(1).count() == 0:
         raise NoAcceptedBodyError("no accepted archive body; nothing to publish")
     payloads.rejected_payloads(judged).write.mode("overwrite").parquet(paths.quarantine)
-    archive.write_archive(upserted_rows(judged, "hourly"), paths.hourly_archive)
-    archive.write_archive(upserted_rows(judged, "daily"), paths.daily_archive)
+    update_archive(judged, "hourly", paths.hourly_archive)
+    update_archive(judged, "daily", paths.daily_archive)
     hourly = read_hourly_archive(spark, paths.hourly_archive)
     daily = wt.daily_indicator_table(hourly, by).checkpoint(eager=True)
     return publish.publish_tables(

@@ -147,29 +147,6 @@ PAYLOAD = T.StructType(
     ]
 )
 
-# The same layout with every array element as text.  Used only for bodies the
-# typed layout cannot hold (a string or an object inside a number array makes
-# the typed parse drop the whole array); elements are then cast one by one.
-PAYLOAD_TEXT = T.StructType(
-    [
-        T.StructField(
-            "hourly",
-            T.StructType(
-                [T.StructField(v, T.ArrayType(T.StringType())) for v in ("time",) + HOURLY_MEASURES]
-            ),
-        ),
-        T.StructField("hourly_units", T.MapType(T.StringType(), T.StringType())),
-        T.StructField(
-            "daily",
-            T.StructType(
-                [T.StructField(v, T.ArrayType(T.StringType())) for v in ("time",) + DAILY_VARIABLES]
-            ),
-        ),
-        T.StructField("daily_units", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-
 DAILY_INDICATOR_COLUMNS: tuple[str, ...] = (
     "date",
     "temperature_2m",

@@ -3,7 +3,7 @@
 Jobs that must write intermediate tables (archives, staging tables, stream
 checkpoints) put them under the folder the cluster names in
 ``spark.checkpoint.dir``, which every executor can reach.  Only when that
-setting is absent (a local session, a test) is a fresh local folder created
+setting is absent and the master is local is a fresh local folder created
 and registered as the checkpoint folder.
 """
 
@@ -56,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="heliocrop-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

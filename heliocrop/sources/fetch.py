@@ -136,8 +136,8 @@ def archive_source(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = True
         for batch in batches:
-            rows = []
             for req in batch.itertuples(index=False):
+                rows = []
                 if not first and pacing.pause_seconds:
                     sleep(pacing.pause_seconds)
                 first = False
@@ -159,9 +159,10 @@ def archive_source(
                             "wait_seconds": wait,
                         }
                     )
-            frame = pd.DataFrame(rows, columns=[f.split(" ")[0] for f in LOG_SCHEMA.split(", ")])
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
+                # Passed on request by request, so a task holds the replies of one at a time.
+                frame = pd.DataFrame(rows, columns=[f.split(" ")[0] for f in LOG_SCHEMA.split(", ")])
+                frame["status"] = frame["status"].astype("Int32")
+                yield frame
 
     cols = ["request_id", "site_id", "year", "start_date", "end_date", "url", *carry]
     return plan.select(*cols).repartition(partitions).mapInPandas(run, LOG_SCHEMA)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,8 +118,8 @@ def test_stray_values_null_only_their_element(spark):
 def test_well_formed_bodies_are_parsed_once(spark):
     plan = ingest.ingest_hourly(responses(spark, [body()]))
     text = plan._jdf.queryExecution().optimizedPlan().toString()
-    # One typed parse per row; the text-typed parse sits behind the corrupt-record test.
-    assert text.count("from_json") == 2
+    # One typed parse per row; parses by name are only for flagged bodies and unknown arrays.
+    assert text.count("from_json(StructField(b,") == 1
 
 
 def test_backoff_waits():
@@ -180,3 +181,50 @@ def test_append_adds_only_new_rows(spark, tmp_path):
     ingest.append_accepted_hourly(df, path)
     staged = spark.read.parquet(path)
     assert staged.count() == 4 and staged.columns == STAGING_HOURLY.fieldNames()
+
+
+def _changed(section: str | None = None, **values) -> str:
+    """A made-up good body with some values changed."""
+    body = {
+        "hourly": {"time": ["2016-01-01T00:00", "2016-01-01T01:00"], "temperature_2m": [1.5, 2]},
+        "hourly_units": {"time": "iso8601"},
+        "daily": {"time": ["2016-01-01"], "daylight_duration": [3.5]},
+        "daily_units": {"time": "iso8601"},
+    }
+    (body[section] if section else body).update(values)
+    return json.dumps(body)
+
+
+@pytest.mark.parametrize(
+    ("body", "reason", "temperatures"),
+    [
+        (_changed(), None, [1.5, 2.0]),
+        (_changed() + " and more", "malformed", None),
+        (_changed() + _changed(), "malformed", None),
+        (_changed() + "," + _changed(), "malformed", None),
+        (_changed().replace('"', "'"), "malformed", None),
+        (_changed().replace("1.5", "NaN"), "malformed", None),
+        (_changed("hourly", temperature_2m=["7.5", "NaN"]), None, [None, None]),
+        (_changed("hourly", temperature_2m=[True, 3]), None, [None, 3.0]),
+        (_changed("hourly", other=[1]), "ragged", None),
+        (_changed("hourly", other=[1, 2]), None, [1.5, 2.0]),
+        (_changed("daily", other=[1, 2]), "ragged", None),
+        (" \n", "empty", None),
+        ("[1]", "malformed", None),
+    ],
+)
+def test_bodies_are_judged_strictly(spark, body, reason, temperatures):
+    row = spark.createDataFrame([(200, body)], "status int, body string")
+    found = payloads.judge(row).selectExpr("reason", "payload.hourly.temperature_2m AS t").first()
+    assert found.reason == reason
+    if reason is None:
+        assert found.t == temperatures
+
+
+def test_older_log_keeps_the_newer_archived_body(spark, tmp_path):
+    rows = [(n, n, 1, 2016, 200, datetime(2020, 1, n), _changed("hourly", temperature_2m=[n, n])) for n in (1, 2)]
+    schema = "response_id long, request_id long, site_id long, year int, status int, fetched_at timestamp, body string"
+    path = str(tmp_path / "archive")
+    for n in (1, 0):
+        ingest.update_archive(payloads.judge(spark.createDataFrame([rows[n]], schema)), "hourly", path)
+    assert {r.temperature_2m for r in ingest.read_hourly_archive(spark, path).collect()} == {2.0}

@@ -46,5 +46,5 @@ def test_distinct_counts_are_aggregations(no_aqe, small_dir):
 
 def test_ingest_parses_each_body_once(no_aqe, small_dir):
     plan = jobs.ingest_hourly(no_aqe, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 2
+    assert plan.count("from_json(StructField(b,") == 1
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,200)]" in physical(jobs.ingest_hourly(no_aqe, small_dir))
