@@ -5,7 +5,8 @@
 
 ``<job>`` is any function of ``heliocrop.jobs`` (``transform_job``,
 ``weather_tables_seasonal``, ``extract_job``, ``refresh``, ...); ``--list``
-prints them.  The result replaces ``<output_folder>``.
+prints them.  The result replaces ``<output_folder>``.  Jobs that write archives,
+staging or published tables leave them in the folder given as ``--target``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import inspect
 import sys
 
 from heliocrop import jobs
-from heliocrop.session import build_session
+from heliocrop.session import TARGET_SETTING, build_session
 
 
 def available_jobs() -> dict:
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output_folder", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master; default: from spark-submit")
     parser.add_argument("--shuffle-partitions", default=None)
+    parser.add_argument("--target", default=None, help="folder for archives, staging and published tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -45,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     conf = {}
     if args.shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = args.shuffle_partitions
+    if args.target:
+        conf[TARGET_SETTING] = args.target
     spark = build_session(master=args.master, app_name=f"heliocrop-{args.job}", conf=conf)
     registry[args.job](spark, args.data_folder).write.mode("overwrite").parquet(args.output_folder)
     spark.stop()

@@ -4,8 +4,8 @@ Each function takes a ``SparkSession`` and the folder that holds the tables
 (``hourly_obs``, ``daily_sun``, ``sites``, ``weather_variables``,
 ``archive_responses``; see ``heliocrop.sources.tables``) and returns a lazy
 DataFrame.  Jobs whose purpose includes writing (archives, staging tables,
-published tables) write under the shared checkpoint folder and return what
-they wrote, read back.
+published tables) write under the target folder of the session, or else the
+shared checkpoint folder, and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from heliocrop.operators import analytics, fetchlog, indices, merge, payloads, quality, rollups
 from heliocrop.plans import ingest
 from heliocrop.plans import weather_tables as wt
-from heliocrop.session import checkpoint_root, work_path
-from heliocrop.sources import archive, requests
+from heliocrop.schemas import HOURLY_MEASURES, TRANSFORM_MEASURES
+from heliocrop.session import TARGET_SETTING, checkpoint_root, target_path, work_path
+from heliocrop.sources import archive, publish, requests
 from heliocrop.sources.tables import read_table
 
 SITE = ("site_id",)
@@ -46,10 +47,17 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the daily, monthly and seasonal tables; returns the published daily table."""
     checkpoint_root(spark)
-    published = wt.transform_job(_hourly(spark, data_dir), work_path(spark, "weather-tables"), SITE)
+    published = wt.transform_job(_hourly(spark, data_dir), target_path(spark, "weather-tables"), SITE)
     return spark.read.parquet(published["daily"])
 
 
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the three tables under warehouse names; returns what each holds per site."""
+    folder = spark.conf.get(TARGET_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
+    names = wt.publish_named(_hourly(spark, data_dir), folder, by=SITE)
+    return publish.table_totals(spark, names, wt.MONTHLY_COLUMNS[2:])
+
+
 def weather_tables_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 19-column daily indicator table per site (lazy, unpublished)."""
     return _daily(spark, data_dir)
@@ -174,7 +182,8 @@ def staging_upsert_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_tables_daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily indicator table over the merged staging rows (each site-hour once)."""
-    return wt.daily_indicator_table(staging_upsert_hourly(spark, data_dir), SITE)
+    staged = _hourly(spark, data_dir).select("site_id", "time", "loaded_at", *TRANSFORM_MEASURES)
+    return wt.daily_indicator_table(merge.upsert_staged_hours(staged), SITE)
 
 
 def daily_sun_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,8 +234,17 @@ def resume_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetchlog.resume_requests(plan, judged)
 
 
+def missing_days_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair requests for every run of planned days that lack staged hours."""
+    return requests.missing_days_plan(
+        read_table(spark, data_dir, "sites"),
+        read_table(spark, data_dir, "weather_variables"),
+        quality.day_completeness(_hourly(spark, data_dir)),
+    )
+
+
 def _extract_paths(spark: SparkSession) -> ingest.ExtractPaths:
-    root = work_path(spark, "extract")
+    root = target_path(spark, "extract")
     return ingest.ExtractPaths(
         quarantine=f"{root}/quarantine",
         hourly_archive=f"{root}/archive/hourly",
@@ -258,7 +276,7 @@ def archive_upsert_daily_sun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    root = work_path(spark, "refresh")
+    root = target_path(spark, "refresh")
     paths = ingest.RefreshPaths(
         quarantine=f"{root}/quarantine",
         hourly_archive=f"{root}/archive/hourly",
@@ -310,5 +328,6 @@ def archive_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     """Per site and year, hours whose archived and latest staged values disagree."""
     judged = payloads.accepted_only(_responses(spark, data_dir))
     archived = ingest.upserted_rows(judged, "hourly")
-    current = merge.upsert_staged_hours(_hourly(spark, data_dir))
+    staged = _hourly(spark, data_dir).select("site_id", "time", "loaded_at", *HOURLY_MEASURES)
+    current = merge.upsert_staged_hours(staged)
     return quality.archive_staging_reconciliation(archived, current)

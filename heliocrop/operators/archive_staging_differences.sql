@@ -1,6 +1,7 @@
 -- Per site and year: valid hours archived, staged (latest version), in both, and differing.
 -- Inputs: "archived" (the hourly archive rows) and "current_hours" (one staged row per hour).
-WITH a AS (SELECT * FROM archived WHERE length(time) = 16 AND regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}') AND try_strptime(time, '%Y-%m-%dT%H:%M') IS NOT NULL),
+WITH a AS (SELECT * FROM archived WHERE length(time) = 16 AND regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}') AND try_strptime(time, '%Y-%m-%dT%H:%M') IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY site_id, time ORDER BY temperature_2m DESC NULLS LAST, relative_humidity_2m DESC NULLS LAST, dew_point_2m DESC NULLS LAST, precipitation_probability DESC NULLS LAST, precipitation DESC NULLS LAST, rain DESC NULLS LAST, pressure_msl DESC NULLS LAST, surface_pressure DESC NULLS LAST, cloud_cover DESC NULLS LAST, wind_speed_10m DESC NULLS LAST, wind_direction_10m DESC NULLS LAST, soil_temperature_6cm DESC NULLS LAST, soil_temperature_18cm DESC NULLS LAST, soil_moisture_0_to_1cm DESC NULLS LAST, soil_moisture_3_to_9cm DESC NULLS LAST, is_day DESC NULLS LAST, sunshine_duration DESC NULLS LAST, direct_radiation DESC NULLS LAST, diffuse_radiation DESC NULLS LAST) = 1),
      s AS (SELECT * FROM current_hours WHERE length(time) = 16 AND regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}') AND try_strptime(time, '%Y-%m-%dT%H:%M') IS NOT NULL)
 SELECT coalesce(a.site_id, s.site_id) AS site_id,
        substr(coalesce(a.time, s.time), 1, 4) AS year,

@@ -210,15 +210,15 @@ def archive_staging_reconciliation(
     """Per site and year: hours archived, staged, in both, and in both but different.
 
     ``archived`` holds the archive's hourly rows, ``current`` one staged row
-    per site and hour (the latest version).  Both are keyed by site and hour,
-    so one full outer join on those keys compares them; rows whose time is not
+    per site and hour (the latest version).  An hour that occurs twice in the
+    archive, as when clocks go back, counts once, with its largest values.  One
+    full outer join on site and hour then compares both; rows whose time is not
     a valid hour are left out on both sides.  Two nulls are equal; a null and
     a value differ.
     """
     keys = ["site_id", "time"]
-    a = archived.filter(parse_hour("time").isNotNull()).select(
-        *keys, *[F.col(m).alias(f"_a_{m}") for m in measures], F.lit(True).alias("_in_a")
-    )
+    once = archived.filter(parse_hour("time").isNotNull()).groupBy(*keys).agg(F.max(F.struct(*measures)).alias("_row"))
+    a = once.select(*keys, *[F.col(f"_row.{m}").alias(f"_a_{m}") for m in measures], F.lit(True).alias("_in_a"))
     s = current.filter(parse_hour("time").isNotNull()).select(
         *keys, *[F.col(m).alias(f"_s_{m}") for m in measures], F.lit(True).alias("_in_s")
     )

@@ -34,7 +34,10 @@ from heliocrop.operators.rollups import (
 )
 from heliocrop.schemas import DAILY_INDICATOR_COLUMNS
 from heliocrop.session import checkpoint_root
-from heliocrop.sources.publish import publish_tables
+from heliocrop.sources.publish import publish_as, publish_tables
+
+#: Warehouse names of the daily, monthly and seasonal tables.
+TABLE_NAMES = ("Daily_WeatherData", "Monthly_WeatherData", "Seasonal_WeatherData")
 
 SEASONAL_COLUMNS: tuple[str, ...] = (
     "year",
@@ -87,6 +90,24 @@ def weather_tables(
     return daily, monthly_table(daily, by), seasonal_table(daily, by)
 
 
+def publish_named(
+    staged_hourly: DataFrame,
+    folder: str,
+    names: Sequence[str] = TABLE_NAMES,
+    by: Sequence[str] = ("site_id",),
+    fmt: str = "parquet",
+) -> Sequence[str]:
+    """Publishes the three tables under warehouse names, each replacing its last version.
+
+    The monthly and seasonal tables are derived from the published daily one.
+    """
+    daily_name, monthly_name, seasonal_name = names
+    daily = publish_as(daily_indicator_table(staged_hourly, by), daily_name, folder, fmt)
+    publish_as(monthly_table(daily, by), monthly_name, folder, fmt)
+    publish_as(seasonal_table(daily, by), seasonal_name, folder, fmt)
+    return names
+
+
 def transform_job(
     staged_hourly: DataFrame,
     target: str,

@@ -29,6 +29,10 @@ DEFAULT_CONF: dict[str, str] = {
 }
 
 
+#: Session setting that names the folder for lasting results.
+TARGET_SETTING = "spark.heliocrop.target"
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "heliocrop",
@@ -63,6 +67,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def target_path(spark: SparkSession, name: str) -> str:
+    """Where a job leaves lasting results: under ``spark.heliocrop.target`` if that is set.
+
+    Runs with one target continue from and replace each other's results; without
+    it, every run has a new folder.
+    """
+    target = spark.conf.get(TARGET_SETTING, None)
+    return f"{target.rstrip('/')}/{name}" if target else work_path(spark, name)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

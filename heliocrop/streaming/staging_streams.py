@@ -70,10 +70,13 @@ def start_first_arrival(
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
-    compact_every: int | None = COMPACT_EVERY,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Streams the earliest-loaded row of each site and valid hour into a changelog.
 
+    First arrivals rarely change, so the changelog is hardly larger than its
+    result and is not compacted by default.
+
     The state per key is the winning row so far (``min_by`` on ``loaded_at``),
     so the result does not depend on how rows are split into micro-batches.
     """
@@ -144,6 +147,33 @@ def read_monthly_totals(spark: SparkSession, monthly_output: str) -> DataFrame:
     return changelog.current_rows(rows, ["site_id", "year", "month"])
 
 
+#: How far a wall-clock hour may lie after its loading: time zones reach 14 hours ahead of UTC.
+MOST_AHEAD = "1 day"
+
+
+def _event_time():
+    return wall_clock_as_utc(parse_hour("time"))
+
+
+def _in_future():
+    return F.coalesce(_event_time() > F.col("loaded_at") + F.expr(f"interval {MOST_AHEAD}"), F.lit(False))
+
+
+def start_future_hours(
+    staged: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Collects the rows that ``start_watermarked_daily`` leaves out as dated after their loading."""
+    return (
+        staged.filter(_in_future())
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**changelog.trigger_options(trigger))
+        .start()
+    )
+
+
 def start_watermarked_daily(
     staged: DataFrame,
     output: str,
@@ -154,11 +184,11 @@ def start_watermarked_daily(
     """Daily aggregates per site, emitted once when the watermark passes the day.
 
     Event time is the wall-clock hour taken as UTC; rows without a valid time
-    have no event time and are not counted.  Output goes to a Parquet file
+    have no event time and are not counted, nor are hours more than
+    ``MOST_AHEAD`` after their loading, which would close other sites' days.  Output goes to a Parquet file
     sink in append mode, which is exactly-once through its own commit log.
     """
-    event = wall_clock_as_utc(parse_hour("time"))
-    rows = staged.select("site_id", event.alias("event_time"), *TRANSFORM_MEASURES).filter(
+    rows = staged.filter(~_in_future()).select("site_id", _event_time().alias("event_time"), *TRANSFORM_MEASURES).filter(
         F.col("event_time").isNotNull()
     )
     day = F.window("event_time", "1 day")

@@ -48,3 +48,13 @@ def test_ingest_parses_each_body_once(no_aqe, small_dir):
     plan = jobs.ingest_hourly(no_aqe, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(b,") == 1
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,200)]" in physical(jobs.ingest_hourly(no_aqe, small_dir))
+
+
+@pytest.mark.parametrize(
+    "job, most", [(jobs.weather_tables_daily_latest, 11), (jobs.archive_staging_reconciliation, 22)]
+)
+def test_merges_read_only_the_columns_used(no_aqe, small_dir, job, most):
+    schemas = [line for line in physical(job(no_aqe, small_dir)).split("\n") if "ReadSchema: struct<site_id:bigint,time" in line]
+    assert schemas
+    for line in schemas:
+        assert line[line.index("ReadSchema") :].count(",") + 1 <= most

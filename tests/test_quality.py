@@ -98,3 +98,12 @@ def test_upsert_prefers_latest_load_and_is_repeatable(spark):
     assert len(first) == 1 and first[0]["temperature_2m"] == 2.0 and first == again
     earliest = merge.earliest_by_key(df.filter("time <> 'junk'"), ["site_id", "time"]).first()
     assert earliest["temperature_2m"] == 1.0
+
+
+def test_reconciliation_counts_a_repeated_archived_hour_once(spark):
+    """Made-up rows: the archive holds one hour twice, as when clocks go back."""
+    columns = "site_id long, time string, temperature_2m double"
+    archived = spark.createDataFrame([(1, "2017-01-01T01:00", 1.0), (1, "2017-01-01T01:00", 2.0)], columns)
+    current = spark.createDataFrame([(1, "2017-01-01T01:00", 2.0), (1, "2017-01-01T02:00", None)], columns)
+    got = quality.archive_staging_reconciliation(archived, current, ["temperature_2m"]).collect()
+    assert [tuple(r) for r in got] == [(1, "2017", 1, 2, 1, 0)]

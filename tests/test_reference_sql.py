@@ -89,7 +89,7 @@ def test_refresh_matches_reference_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", sorted(ON_MERGED))
 def test_merged_staging_matches_reference_sql(spark, data_dir, name):
     job, sql = ON_MERGED[name]
-    inputs = {"hourly_obs": compose("operators/current_staged_hours")}
+    inputs = {"hourly_obs": compose("operators/current_daily_inputs")}
     assert_same(spark_rows(job(spark, data_dir)), duckdb_rows(data_dir, compose(sql, inputs)))
 
 
@@ -173,3 +173,11 @@ def test_daily_sun_latest_keys(spark, data_dir):
            GROUP BY site_id, time""",
     )
     assert_same(spark_rows(sun.select("site_id", "date", "loaded_at")), expected)
+
+
+def test_missing_days_match_reference_sql(spark, data_dir):
+    inputs = {"staged_days": compose("operators/hours_per_day")}
+    assert_same(
+        spark_rows(jobs.missing_days_plan(spark, data_dir)),
+        duckdb_rows(data_dir, compose("sources/missing_day_requests", inputs)),
+    )

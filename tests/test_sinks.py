@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from heliocrop.plans import ingest
+from heliocrop import jobs
+from heliocrop.plans import ingest, weather_tables
 from heliocrop.schemas import INGESTED_HOURLY
+from heliocrop.session import TARGET_SETTING
 from heliocrop.sources import archive, publish, staging
 
 from .test_payloads import body, responses
@@ -101,3 +103,27 @@ def test_missing_staging_table_raises(spark, tmp_path):
 
     with pytest.raises(MissingTableError):
         jobs.transform_job(spark, str(tmp_path))
+
+
+def test_named_tables_are_replaced_whole(spark, small_dir, tmp_path):
+    staged = spark.read.parquet(f"{small_dir}/hourly_obs.parquet")
+    names = ("days_named_by_test", "months_named_by_test", "seasons_named_by_test")
+    site = staged.filter("time like '____-07-%'").agg(F.min("site_id")).first()[0]  # in season
+    weather_tables.publish_named(staged, str(tmp_path), names)
+    for _ in range(2):
+        weather_tables.publish_named(staged.filter(F.col("site_id") == site), str(tmp_path), names)
+        got = {r["table_name"]: r for r in publish.table_totals(spark, names, ["GDD", "precipitation"]).collect()}
+        assert set(got) == set(names) and {r["site_id"] for r in got.values()} == {site}
+        days = weather_tables.daily_indicator_table(staged).filter(F.col("site_id") == site)
+        assert got[names[0]]["rows"] == days.count()
+        assert got[names[0]]["GDD"] == pytest.approx(got[names[1]]["GDD"])
+
+
+def test_jobs_leave_results_in_the_target(spark, small_dir, tmp_path):
+    spark.conf.set(TARGET_SETTING, str(tmp_path))
+    try:
+        runs = [jobs.transform_job(spark, small_dir).count() for _ in range(2)]
+    finally:
+        spark.conf.unset(TARGET_SETTING)
+    assert runs[0] == runs[1] == spark.read.parquet(f"{tmp_path}/weather-tables/daily").count()
+    assert {p.name for p in (tmp_path / "weather-tables").iterdir()} == {"daily", "monthly", "seasonal"}

@@ -135,3 +135,24 @@ def test_compaction_keeps_the_current_view(spark):
     assert log.count() == 4  # three snapshot rows and the one newer batch row
     plan = log._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch" in plan
+
+
+def test_far_future_hour_closes_no_day(spark):
+    """Made-up hours: one site reports 2091, then another site's ordinary hours arrive."""
+    arrivals = [
+        [(1, "2091-01-01T00:00", 5.0, 0.0, 3), (2, "2017-01-01T00:00", 10.0, 0.0, 3)],
+        [(2, "2017-01-02T01:00", 11.0, 0.0, 4)],
+        [(2, "2017-01-03T01:00", 12.0, 0.0, 5)],
+        [(2, "2017-01-04T01:00", 12.0, 0.0, 6)],
+    ]
+    root = run_in_stages(
+        spark,
+        lambda s, ck, root: staging_streams.start_watermarked_daily(s, f"{root}/out", ck, delay="0 seconds"),
+        arrivals,
+    )
+    got = {(r["site_id"], r["date"].day) for r in staging_streams.read_watermarked_daily(spark, f"{root}/out").collect()}
+    assert {(2, 1), (2, 2)} <= got and all(site == 2 for site, _ in got)
+    root = run_in_stages(
+        spark, lambda s, ck, root: staging_streams.start_future_hours(s, f"{root}/future", ck), arrivals
+    )
+    assert [r["time"] for r in spark.read.parquet(f"{root}/future").collect()] == ["2091-01-01T00:00"]
