@@ -12,8 +12,10 @@ import re
 
 from tokenizers import Tokenizer
 
-#: ASCII letters, then at most one run of closing punctuation: exactly one or two pre-tokens.
-_PLAIN = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+#: The letters from U+00C0 to U+00FF.  Like ASCII letters, none joins with a neighbour into another letter.
+_ACCENTED = "À-ÖØ-öø-ÿ"
+#: Such letters, then at most one run of ASCII signs but the apostrophe: exactly one or two pre-tokens.
+_PLAIN = re.compile(rf"([A-Za-z{_ACCENTED}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 #: Words that the library encodes at once; its results take far more memory than the ids.
 _BATCH = 1_000
@@ -31,20 +33,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.most_known = most_known
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        #: Accented letters as the vocabulary writes them.
+        self.spelled = {n: split(chr(n))[0][0] for n in range(0xC0, 0x100) if chr(n).isalpha()}
         self.chunks: dict[bytes, bytes] = {}
-        self.pieces: dict[bytes, bytes] = {b"": b""}
+        self.pieces: dict[str, bytes] = {"": b""}
 
-    def _piece(self, piece: bytes) -> bytes:
-        """Ids of one pre-token of lower-case ASCII letters or punctuation."""
+    def _piece(self, piece: str) -> bytes:
+        """Ids of one pre-token of lower-case letters or of signs."""
         if (ids := self.pieces.get(piece)) is None:
-            ids = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(piece.decode()))
+            spelled = piece if piece.isascii() else piece.translate(self.spelled)
+            ids = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled))
             self.pieces[piece] = ids
         return ids
 
     def _learn(self, chunks: set[bytes]) -> None:
         others = []
         for chunk in chunks:
-            if plain := _PLAIN.fullmatch(chunk):
+            if plain := _PLAIN.fullmatch(chunk.decode()):
                 self.chunks[chunk] = self._piece(plain[1].lower()) + self._piece(plain[2])
             else:
                 others.append(chunk)
@@ -57,7 +63,7 @@ class WordEncoder:
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, as bytes."""
         if len(self.chunks) > self.most_known:
-            self.chunks, self.pieces = {}, {b"": b""}
+            self.chunks, self.pieces = {}, {"": b""}
         chunks = text.split()
         if unseen := {chunk for chunk in chunks if chunk not in self.chunks}:
             self._learn(unseen)
