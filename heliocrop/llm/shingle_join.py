@@ -8,7 +8,10 @@ where the search starts:
 * The inverted lists of those rare shingles are short; a join merges them.
   Frequencies come from one count over all documents in ``CELLS`` cells, which
   orders shingles the same way everywhere.
-* A candidate is then settled by a T-occurrence test after DivideSkip: hits on the
+* Each set has a signature: a bit per shingle hash, flipped by every shingle that
+  falls on it.  Bits that differ are at most the shingles that differ, so a pair with
+  more of them than linked sets can have is no link, whatever its texts.
+* A remaining candidate is then settled by a T-occurrence test after DivideSkip: hits on the
   rare shingles are merged first, and only a document that can still reach the
   required overlap is probed for the frequent ones by binary search.
 
@@ -27,9 +30,11 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heliocrop.llm.components import connected_components
 from heliocrop.llm.frames import order_key, shared_keys, stored, text_slices, with_computed
@@ -41,6 +46,8 @@ _CELL_BITS = 18
 CELLS = 1 << _CELL_BITS
 #: Candidate pairs are compared in so many parts, of which only one has its texts on disk at a time.
 _COMPARING_ROUNDS = 4
+#: Inverted lists are made in so many parts, so that only one part's shuffle files are on disk at a time.
+_LISTING_ROUNDS = 2
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +75,26 @@ def _sets(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[fresh], np.searchsorted(owner[fresh], np.arange(len(texts) + 1))
 
 
+def signature(shingles: np.ndarray) -> bytes:
+    """Parities of the shingles on each of 2^k bits, at least 64 and at least as many as shingles."""
+    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """A lower bound on how many shingles only one of two sets has; the longer signature is folded."""
+    width = min(len(a), len(b))
+    both = np.frombuffer(a + b, np.uint8).reshape(-1, width)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(both, axis=0)).sum())
+
+
+@F.pandas_udf(T.BooleanType())
+def _signatures_allow(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Whether sets of ``sizes`` shingles together can link: at most a seventh of them may differ."""
+    return pd.Series([7 * differing_bits(x, y) <= n for x, y, n in zip(a, b, sizes, strict=True)], dtype=bool)
+
+
 def frequency_levels(docs: DataFrame, text: str) -> np.ndarray:
     """Per cell, the logarithm of how often its shingles occur in all documents."""
 
@@ -157,24 +184,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return {
             "n_shingles": pa.array(size, pa.int64()),
             "node": pa.array(node),
+            "signature": pa.array([signature(sets[a:b]) for a, b in zip(first[:-1], first[1:])], pa.binary()),
             "keys": ragged(sets[rare].view(np.int64), np.bincount(owner[rare], minlength=len(size)), pa.int64()),
         }
 
-    described = with_computed(docs, "text", describe, "n_shingles long, node long, keys array<long>")
-    members = stored(described.select("row.doc", "row.text_hash", "n_shingles", "node"), "shingle-sets")
-    keys = described.select(F.col("node").alias("doc"), F.explode("keys").alias("key"))
-    listed = stored(shared_keys(keys), "shared-shingles")
+    described = with_computed(docs, "text", describe, "n_shingles long, node long, signature binary, keys array<long>")
+    described = described.select("row.doc", "row.text_hash", "n_shingles", "node", "signature", "keys")
+    members = stored(described, "shingle-sets")
+    keys = members.select(F.col("node").alias("doc"), F.explode("keys").alias("key"))
+    parts = (keys.filter(F.pmod("key", F.lit(_LISTING_ROUNDS)) == turn) for turn in range(_LISTING_ROUNDS))
+    listed = reduce(DataFrame.union, [stored(shared_keys(part), "shared-shingles") for part in parts])
 
-    place = F.min(F.struct("doc", "text_hash"))
+    place = F.min(F.struct("doc", "text_hash", "signature"))
     nodes = members.filter("n_shingles > 0").groupBy("node").agg(place.alias("place"), F.min("n_shingles").alias("size"))
     nodes = stored(nodes.select("node", "place.*", "size"), "nodes")
 
     to_first = listed.filter("doc > first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
-    to_first = stored(_alike_in_size(to_first, nodes), "pairs")
+    to_first = stored(_possible(to_first, nodes), "pairs")
     links = _verified(to_first, nodes, docs, levels)
     groups = connected_components(links)
     apart = _between_components(listed, groups).join(to_first, ["a", "b"], "left_anti")
-    links = links.union(_verified(stored(_alike_in_size(apart, nodes), "pairs"), nodes, docs, levels))
+    links = links.union(_verified(stored(_possible(apart, nodes), "pairs"), nodes, docs, levels))
     groups = connected_components(links)
 
     named = nodes.join(groups, "node", "left").select("node", "doc", F.coalesce("component", "node").alias("component"))
@@ -184,11 +214,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return out.select("doc", "n_shingles", F.coalesce("least", "doc").alias("component"))
 
 
-def _alike_in_size(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of which the smaller set has three quarters of the larger one's size."""
-    size_a, size_b = (nodes.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}")) for c in "ab")
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs whose sizes and signatures leave room for a link."""
+    side_a, side_b = (
+        nodes.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("signature").alias(f"signature_{c}"))
+        for c in "ab"
+    )
     alike = 4 * F.least("size_a", "size_b") >= 3 * F.greatest("size_a", "size_b")
-    return pairs.join(size_a, "a").join(size_b, "b").filter(alike).select("a", "b")
+    found = pairs.join(side_a, "a").join(side_b, "b").filter(alike)
+    allowed = _signatures_allow("signature_a", "signature_b", F.col("size_a") + F.col("size_b"))
+    return found.filter(allowed).select("a", "b")
 
 
 def _between_components(listed: DataFrame, groups: DataFrame) -> DataFrame:

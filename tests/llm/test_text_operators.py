@@ -109,6 +109,19 @@ def test_near_duplicates_match_all_pairs(docs):
     assert found == {i: (len(s), least[i]) for i, s in sets.items()}
 
 
+def test_signatures_never_overstate_the_difference():
+    draw = np.random.default_rng(5)
+    for size in (1, 3, 64, 65, 900, 5000):
+        both = draw.integers(0, 1 << 64, size, np.uint64)
+        for extra in (0, 1, size // 7, 3 * size):
+            other = np.concatenate([both[extra // 2 :], draw.integers(0, 1 << 64, extra, np.uint64)])
+            differing = len(np.setxor1d(both, other))
+            found = shingle_join.differing_bits(shingle_join.signature(both), shingle_join.signature(other))
+            assert found <= differing and found % 2 == differing % 2
+    unrelated = [shingle_join.signature(draw.integers(0, 1 << 64, 5000, np.uint64)) for _ in range(2)]
+    assert 7 * shingle_join.differing_bits(*unrelated) > 10_000
+
+
 def test_benchmark_matches_are_maximal_and_located(spark):
     item = " ".join(f"q{i}" for i in range(20))
     texts = [(0, f"before {item.upper()}, after"), (1, " ".join(item.split()[:12])), (2, "short item!"), (3, None)]
