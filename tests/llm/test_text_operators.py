@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from heliocrop.llm import (
     chat_tree,
+    encoding,
     exact_index,
     language,
     packing,
@@ -147,6 +150,16 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert language.train(labelled.limit(0)).languages == []
 
 
+def test_remembered_words_have_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, whole, draw = encoding.WordEncoder(path, most_known=500), Tokenizer.from_file(path), random.Random(3)
+    signs = "aZéÉßÿÄ'sS.,!<|>{}[]`~^_-@#$%&*()+=/\\ \n\t\u0301İ×÷ªºµ中あ가9½"
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 40))) for _ in range(3000)]
+    for text in [*texts, "a<|endoftext|>b <|startoftext|>", "Élan!!! it's they'll ###"]:
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids
+
+
 def test_packing_is_best_fit_decreasing():
     draw = random.Random(1)
     lengths = sorted((draw.randint(1, 40) for _ in range(500)), reverse=True)
