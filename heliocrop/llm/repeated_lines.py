@@ -1,11 +1,12 @@
-"""Removal of runs of lines that stood earlier in the corpus, by winnowing.
+"""Removal of runs of lines that stood earlier in the corpus.
 
-Each line is hashed without the white space around it; blank lines do not count.
-Of every ``RUN_LINES`` consecutive lines the one with the least hash is selected
-as a fingerprint, so any run of that many lines shared by two places shares a
-fingerprint, wherever the run starts.  A fingerprint carries the lines around it.
-Joining equal fingerprints on those extends a match both ways to every run of
-``RUN_LINES`` lines that agrees; overlapping runs make up the whole repeat.
+Lines are compared without the white space around them; blank lines do not count.
+A run of lines is long enough to be a repeat if it has ``RUN_LINES`` lines or
+``RUN_WORDS`` words, so one long line is a run of its own.  A text shorter than
+both is a run as a whole, which only equal texts repeat.
+
+Runs are compared by hash.  Only the shortest ones are made: a longer run is
+repeated exactly where the shorter ones that cover it are.
 
 A run is deleted if it also stands at an earlier place: in a document of smaller
 id, or further up in the same one.  Runs are judged on the input, so what is
@@ -22,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliocrop.llm.frames import order_key, with_computed
-from heliocrop.llm.words import SPACED, TextBytes, ragged, window_hashes, windows_within
+from heliocrop.llm.words import SPACED, TextBytes, window_hashes, windows_within
 
 RUN_LINES = 3
+#: Fewer words than this, as in a greeting or a heading, recur by chance.
+RUN_WORDS = 8
 
 
 def _lines(texts: pa.Array) -> tuple[TextBytes, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,25 +45,42 @@ def _lines(texts: pa.Array) -> tuple[TextBytes, np.ndarray, np.ndarray, np.ndarr
 
 
 def _windows(texts: pa.Array) -> dict[str, pa.Array]:
-    """Per text, each run of lines: its fingerprint, its place around it, and its first and last line."""
+    """Per text, its shortest runs: hash, size in bytes, and first and last line."""
     source, start, end, first = _lines(texts)
-    solid = np.flatnonzero(SPACED.is_word[source.data])
+    inside = SPACED.is_word[source.data]
+    solid = np.flatnonzero(inside)
     low, high = np.searchsorted(solid, start), np.searchsorted(solid, end)
     lines = np.flatnonzero(high > low)
-    hashes = source.hash_ranges(solid[low[lines]], solid[high[lines] - 1] + 1) if len(lines) else np.zeros(0, np.uint64)
+    low, high = solid[low[lines]], solid[high[lines] - 1] + 1
+    hashes = source.hash_ranges(low, high) if len(lines) else np.zeros(0, np.uint64)
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[low] = True
+    begins = np.flatnonzero(begins)
+    words = np.append(0, np.cumsum(np.searchsorted(begins, high) - np.searchsorted(begins, low)))
+    size = np.append(0, np.cumsum(high - low))
     firsts = np.searchsorted(lines, first)
-    at = windows_within(firsts, RUN_LINES)
-    around = np.stack([hashes[at + i] for i in range(RUN_LINES)], 1)
-    fingerprint = around.min(1) if len(at) else hashes[:0]
+    lines_of_text = np.repeat(np.diff(firsts), np.diff(firsts))
+
+    runs = []
+    for count in range(1, RUN_LINES + 1):
+        at = windows_within(firsts, count)
+        long = (words[at + count] - words[at] >= RUN_WORDS) | (count == RUN_LINES) | (count == lines_of_text[at])
+        shorter = np.minimum(words[at + count - 1] - words[at], words[at + count] - words[at + 1])
+        at = at[long & (shorter < RUN_WORDS)]
+        runs.append((at, at + count - 1, window_hashes(hashes, count)[at]))
+    at, last, run = (np.concatenate(x) for x in zip(*runs, strict=True))
+    order = np.argsort(at, kind="stable")
+    at, last, run = at[order], last[order], run[order]
     text = np.searchsorted(firsts, at, side="right") - 1
     found = pa.StructArray.from_arrays(
         [
-            pa.array(fingerprint.view(np.int64)),
-            pa.array(window_hashes(hashes, RUN_LINES)[at].view(np.int64)),
+            pa.array(run.view(np.int64)),
+            pa.array(size[last + 1] - size[at], pa.int32()),
             pa.array(lines[at] - first[text], pa.int32()),
-            pa.array(lines[at + RUN_LINES - 1] - first[text], pa.int32()),
+            pa.array(lines[last] - first[text], pa.int32()),
         ],
-        ["fingerprint", "around", "low", "high"],
+        ["run", "size", "low", "high"],
     )
     dealt = np.append(0, np.cumsum(np.bincount(text, minlength=len(texts))))
     return {"runs": pa.ListArray.from_arrays(pa.array(dealt, pa.int32()), found)}
@@ -89,14 +109,14 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """Each document as struct ``row`` with ``kept``, its text without repeated runs, and lines ``n_removed``."""
     content = F.col(text).cast("string")
     place = F.struct(order_key(F.col(doc_id)).alias("id"), F.xxhash64(content).alias("text_hash"))
-    schema = "runs array<struct<fingerprint: long, around: long, low: int, high: int>>"
+    schema = "runs array<struct<run: long, size: int, low: int, high: int>>"
     found = with_computed(docs.select(place.alias("doc"), content.alias("text")), "text", _windows, schema)
     runs = found.select("row.doc", F.inline("runs"))
 
     here = F.struct("doc", "low")
-    earliest = runs.groupBy("fingerprint", "around").agg(F.min(here).alias("earliest"), F.max(here).alias("latest"))
+    earliest = runs.groupBy("run", "size").agg(F.min(here).alias("earliest"), F.max(here).alias("latest"))
     earliest = earliest.filter("earliest < latest").drop("latest")
-    later = runs.join(earliest, ["fingerprint", "around"]).filter(here > F.col("earliest"))
+    later = runs.join(earliest, ["run", "size"]).filter(here > F.col("earliest"))
     later = later.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("later"))
 
     marked = docs.select(F.struct("*").alias("row"), place.alias("doc")).join(later, "doc", "left")

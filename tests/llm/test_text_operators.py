@@ -86,15 +86,28 @@ def test_line_runs_that_stood_earlier_go(docs):
     for i, text in corpus():
         lines = [(n, x.strip()) for n, x in enumerate((text or "").split("\n")) if x.strip()]
         gone: set[int] = set()
-        for k in range(len(lines) - 2):
-            run = tuple(x for _, x in lines[k : k + 3])
-            if run in seen:
-                gone.update(range(lines[k][0], lines[k + 2][0] + 1))
-            seen.add(run)
+        for k in range(len(lines)):
+            for n in range(1, min(3, len(lines) - k) + 1):
+                run = tuple(x for _, x in lines[k : k + n])
+                if n < 3 and n < len(lines) and len(" ".join(run).split()) < 8:
+                    continue
+                if run in seen:
+                    gone.update(range(lines[k][0], lines[k + n - 1][0] + 1))
+                seen.add(run)
         expected = None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone)
         assert found[i] == expected
 
 
+def test_long_lines_and_short_texts_are_runs_of_their_own(spark):
+    # Made-up texts.
+    passage = " ".join(f"word{i}" for i in range(55))
+    notice = "all rights to this text are with us"
+    texts = [f"one\n{passage}\ntwo", f"{passage}\nthree", notice, f"four\n {notice}\nfive", "short\ntext", "short\ntext", "text\nsix\none"]
+    rows = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.kept for r in repeated_lines.remove_repeated_lines(rows).select("row.doc_id", "kept").collect()}
+    assert [found[i] for i in range(7)] == [texts[0], "three", notice, "four\nfive", texts[4], "", texts[6]]
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = {}
     for i, text in corpus():
