@@ -77,7 +77,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: its token range and digest, and its place in a training sequence."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return packing.pack_documents(docs, PACKING_TOKENIZER)
+    found = packing.pack_documents(docs, PACKING_TOKENIZER)
+    return found.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:

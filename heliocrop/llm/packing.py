@@ -158,11 +158,10 @@ def _placer(placements: list[Placement]) -> Column:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Cuts, digests and places all documents in one go.
+    """Cuts and places all documents in one go.
 
-    Returns per piece its document's id, ``piece``, ``start``, ``length``, the
-    CRC-32 of its ids, and its place: ``sequence_id`` and ``offset``.
+    Returns per piece its document's id, ``piece``, ``start``, ``length``, its
+    token ``ids`` (as in ``pieces``), and its place: ``sequence_id`` and ``offset``.
     """
-    cut = pieces(docs, text, tokenizer_file)
-    cut = cut.select(f"row.{doc_id}", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    cut = pieces(docs, text, tokenizer_file).select(f"row.{doc_id}", "piece", "start", "length", "ids")
     return pack(stored(cut, "pieces"), [doc_id, "piece"])

@@ -194,6 +194,18 @@ def test_packing_is_best_fit_decreasing():
         assert [o for o, _ in sorted(x)] == np.cumsum([0, *(n for _, n in sorted(x))])[:-1].tolist()
 
 
+def test_packed_sequences_hold_the_tokens_of_their_documents(docs):
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts, sequences = dict(corpus()), {}
+    for r in packing.pack_documents(docs, "word_bpe_49k.json").collect():
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert ids == [*whole.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+        sequences.setdefault(r.sequence_id, {})[r.offset] = ids
+    for placed in sequences.values():
+        assert sorted(placed) == np.cumsum([0, *(len(placed[o]) for o in sorted(placed))])[:-1].tolist()
+    assert sum(map(len, sequences.values())) == len(texts)
+
+
 def test_token_counts_follow_edits():
     counts, draw = token_trees.TokenCounts("byte_bpe_50k.tiktoken"), random.Random(5)
     whole = chat_tree.load_encoding("byte_bpe_50k.tiktoken").encode_ordinary
