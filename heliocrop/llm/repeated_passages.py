@@ -94,13 +94,12 @@ def _shared_paths(texts: pa.Array, anchors: pa.Array) -> dict[str, pa.Array]:
     paths = Paths(hash_words(texts, SPACED), WINDOW)
     keys, owner = _of_text(anchors)
     keep = _found(paths.anchor, paths.text, keys.to_numpy().view(np.uint64), owner) >= 0
-    # Half an edge's hash will do: edges are only compared under one anchor.
-    edges = (paths.edge[np.repeat(keep, paths.size)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    edges = paths.edge[np.repeat(keep, paths.size)].view(np.int64)
     found = pa.StructArray.from_arrays(
         [
             pa.array(paths.name[keep].view(np.int64)),
             pa.array(paths.anchor[keep].view(np.int64)),
-            ragged(edges, paths.size[keep], pa.int32()),
+            ragged(edges, paths.size[keep], pa.int64()),
         ],
         ["path", "anchor", "edges"],
     )
@@ -150,7 +149,7 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     known = shared_keys(keys.select("row.doc", F.explode("keys").alias("key")))
     known = stored(known.groupBy("doc").agg(F.collect_set("key").alias("anchors")), "shared-anchors")
 
-    schema = "paths array<struct<path: long, anchor: long, edges: array<int>>>"
+    schema = "paths array<struct<path: long, anchor: long, edges: array<long>>>"
     found = with_computed(texts.join(known, "doc"), "text", _shared_paths, schema, F.col("anchors"))
     repeated = _repeated_edges(stored(found.select("row.doc", F.inline("paths")), "paths-of-documents"))
     repeated = repeated.groupBy("doc").agg(F.collect_set(F.struct("path", "mask")).alias("repeated"))
@@ -167,9 +166,9 @@ def _repeated_edges(on_path: DataFrame) -> DataFrame:
     """
     paths = stored(on_path.groupBy("path", "anchor", "edges").agg(F.min("doc").alias("first")), "paths")
     edges = paths.select("path", "anchor", "first", F.posexplode("edges").alias("bit", "edge"))
-    edges = edges.select("path", "first", "bit", F.xxhash64("anchor", "edge").alias("edge"))
-    branching = edges.groupBy("edge").agg(F.min("first").alias("edge_first"), F.max("first").alias("edge_last"))
-    branching = edges.join(branching.filter("edge_first < edge_last"), "edge").filter("edge_first < first")
+    # The anchor stays beside the hash: under a common anchor, 64 bits tell edges apart, and elsewhere both do.
+    branching = edges.groupBy("anchor", "edge").agg(F.min("first").alias("edge_first"), F.max("first").alias("edge_last"))
+    branching = edges.join(branching.filter("edge_first < edge_last"), ["anchor", "edge"]).filter("edge_first < first")
     branching = branching.groupBy("path").agg(F.collect_list(F.struct("bit", "edge_first")).alias("earlier"))
     known = paths.select("path", "first", F.size("edges").alias("size")).join(branching, "path", "left")
 

@@ -24,6 +24,7 @@ from heliocrop.llm import (
     token_trees,
     warc,
 )
+from heliocrop.llm.words import SPACED, hash_words, window_hashes
 
 SCHEMA = "doc_id long, text string, row string, kept string"
 BLANKS = "[\x20\x09-\x0d]"
@@ -80,6 +81,19 @@ def test_passages_of_an_earlier_document_go(docs):
         assert found[i].n_removed == len(gone)
 
 
+def test_unlike_passages_whose_hashes_agree_in_half_their_bits_stay(spark):
+    # Made-up passages around one group of four words, chosen so that it is every passage's anchor.
+    names = [f"v{i}" for i in range(200_000)]
+    groups = window_hashes(hash_words(pa.array([" ".join(names)]), SPACED).hashes, repeated_passages.ANCHOR_WORDS)
+    anchor = " ".join(names[groups.argmin() :][: repeated_passages.ANCHOR_WORDS])
+    texts = [f"{anchor} x{i} a b c d e f g h" for i in range(300_000)]
+    half = repeated_passages.Paths(hash_words(pa.array(texts), SPACED), repeated_passages.WINDOW).edge >> np.uint64(32)
+    order = np.argsort(half)
+    at = np.flatnonzero(half[order][1:] == half[order][:-1])[0]
+    rows = spark.createDataFrame([(i, texts[order[at + i]], "x", None) for i in range(2)], SCHEMA)
+    assert [r.n_removed for r in repeated_passages.remove_repeated(rows).collect()] == [0, 0]
+
+
 def test_line_runs_that_stood_earlier_go(docs):
     found = {r.doc_id: r.kept for r in repeated_lines.remove_repeated_lines(docs).select("row.doc_id", "kept").collect()}
     seen: set[tuple] = set()
