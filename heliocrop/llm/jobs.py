@@ -13,21 +13,26 @@ from pyspark.sql import functions as F
 from heliocrop.llm import (
     chat_tree,
     exact_index,
+    filter_orders,
+    hash_ring,
     language,
     packing,
     repeated_lines,
     repeated_passages,
     shingle_join,
+    spelling_variants,
     suffix_overlap,
     token_trees,
     warc,
 )
+from heliocrop.llm.frames import stored
 from heliocrop.session import work_path
 from heliocrop.sources.tables import read_table
 
 #: Vocabulary files, looked up in the folder that TOKENIZER_DIR names.
 PACKING_TOKENIZER = "word_bpe_49k.json"
 CHAT_RANKS = "byte_bpe_50k.tiktoken"
+SHARDS = 40
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +137,24 @@ def recounted_tokens(documents: DataFrame) -> DataFrame:
     trees = token_trees.build_trees(documents.select("doc_id", "text", "edits"), "text", CHAT_RANKS)
     found = token_trees.apply_edits(trees, ["row", "text"], F.col("row.edits"), CHAT_RANKS)
     return found.select("row.row.doc_id", "tokens_before", "tokens_after", "chars_encoded", F.length("edited").alias("n_chars"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, order of the five text filters and step: what is kept and removed, and at what loss."""
+    counts = filter_orders.failure_counts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_orders.order_totals(counts)
+
+
+def spelling_variants_of(documents: DataFrame) -> DataFrame:
+    """Per word of the texts: how many words are one letter away, and the common spelling it belongs to."""
+    return spelling_variants.group_variants(stored(spelling_variants.count_words(documents), "words"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its size and digest, and its place in one of forty shards of equal row counts."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = hash_ring.assign_shards(docs, SHARDS)
+    return placed.select("row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
