@@ -7,7 +7,8 @@ that lacks the letter has that pair with nothing in between.  Grouping by such
 pairs therefore finds the exact neighbours, without comparing words.
 
 A group has one word per letter and one without, so its size is bounded by the
-alphabet.  Within it, counts and best members are taken, never pairs of members.
+alphabet.  Each member takes the size of its group and the best of the others from
+it; no pairs of members are made.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliocrop.llm.frames import stored, with_computed
@@ -30,7 +32,7 @@ MIN_COUNT = 2
 #: A form is at least this many times as frequent as its variant.
 RATIO = 10
 #: Different words that a task counts before it passes its counts on.
-_COUNTED_WORDS = 300_000
+_COUNTED_WORDS = 100_000
 _WHOLE, _LAST_OF_RUN, _IN_RUN = 0, 1, 2
 
 
@@ -166,33 +168,66 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _neighbours(numbered: DataFrame) -> DataFrame:
-    """Per word ``id`` that has any: the count ``n_near`` of its neighbours, and the most frequent as ``best``."""
-    words = numbered.select("id", (-F.col("n")).alias("rank"), "word", "heads", "tails")
-    pairs = words.mapInArrow(_pairs, "id long, rank long, head long, tail long, kind tinyint")
-    # The most frequent word comes first; of equals, the first in alphabetical order.
-    members = F.array_sort(F.collect_list(F.struct("rank", "id", "kind")))
-    groups = pairs.groupBy("head", "tail").agg(members.alias("all")).filter(F.size("all") > 1)
-    groups = groups.select(
-        F.get(F.filter("all", lambda m: m["kind"] == _WHOLE), F.lit(0)).alias("shorter"),
-        F.filter("all", lambda m: m["kind"] != _WHOLE).alias("alike"),
-        F.filter("all", lambda m: m["kind"] == _LAST_OF_RUN).alias("longer"),
-    )
+def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word and node pair, how many neighbours it has there, and the most frequent.
+
+    Rows come sorted by pair, then from the most frequent word to the least.  The last
+    pair of a batch waits for the next one.
+    """
+    rest = [np.zeros(0, np.int64)] * 5
+    for batch in chain(batches, [None]):
+        columns = rest
+        if batch is not None:
+            columns = [np.append(r, c.to_numpy()) for r, c in zip(rest, batch.columns, strict=True)]
+        head, tail = columns[:2]
+        if not len(head):
+            continue
+        starts = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])))
+        end = len(head) if batch is None else starts[-1]
+        rest = [c[end:] for c in columns]
+        group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(head)))[:end]
+        rank, ids, kind = (c[:end] for c in columns[2:])
+
+        def members(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Rows of the chosen kind, and per group how many there are and where they start among those rows."""
+            at = np.flatnonzero(chosen)
+            count = np.bincount(group[at], minlength=len(starts))
+            return np.append(at, [end, end]), count, np.cumsum(count) - count
+
+        (alike, n_alike, alike_at), (longer, n_longer, longer_at) = members(kind != _WHOLE), members(kind == _LAST_OF_RUN)
+        shorter = np.full(len(starts), end)
+        whole = np.flatnonzero(kind == _WHOLE)
+        shorter[group[whole]] = whole
+
+        # Rows are in order of preference, so of two neighbours the one on the lower row is better.
+        n_near, best = np.zeros(end, np.int64), np.full(end + 1, end)
+        n_near[whole], best[whole] = n_longer[group[whole]], longer[longer_at[group[whole]]]
+        row = alike[:-2]
+        of = group[row]
+        first = alike[alike_at[of]]
+        other = np.where(first == row, alike[alike_at[of] + 1], first)
+        lacking = np.where(kind[row] == _LAST_OF_RUN, shorter[of], end)
+        n_near[row] = n_alike[of] - 1 + (lacking < end)
+        best[row] = np.minimum(np.where(n_alike[of] > 1, other, end), lacking)
+        found = np.flatnonzero(n_near)
+        best = best[found]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (ids[found], n_near[found], rank[best], ids[best])], ["id", "n_near", "rank", "best"]
+        )
 
-    def entry(word: Column, n_near: Column, best: Column) -> Column:
-        return F.struct(word["id"].alias("id"), n_near.cast("long").alias("n_near"), best.alias("best"))
 
-    def of_alike(m: Column) -> Column:
-        first, second = (F.get("alike", F.lit(i)) for i in (0, 1))
-        other = F.when(first["id"] == m["id"], second).otherwise(first)
-        shorter = F.when(m["kind"] == _LAST_OF_RUN, F.col("shorter"))
-        return entry(m, F.size("alike") - 1 + shorter.isNotNull().cast("int"), F.least(other, shorter))
+def _neighbours(numbered: DataFrame) -> DataFrame:
+    """Per word ``id`` that has any: the count ``n_near`` of its neighbours, and the most frequent as ``best``.
 
-    of_shorter = F.when(
-        F.col("shorter").isNotNull(), F.array(entry(F.col("shorter"), F.size("longer"), F.get("longer", F.lit(0))))
-    ).otherwise(F.array())
-    found = groups.select(F.inline(F.concat(F.transform("alike", of_alike), of_shorter))).filter("n_near > 0")
-    return found.groupBy("id").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
+    Of equally frequent ones, ``best`` is the first in the order of code points.
+    """
+    words = numbered.select("id", (-F.col("n")).alias("rank"), "word", "heads", "tails")
+    pairs = words.mapInArrow(_pairs, "id long, rank long, head long, tail long, kind tinyint")
+    sorted_pairs = pairs.select("head", "tail", "rank", "id", "kind").repartition("head", "tail")
+    sorted_pairs = sorted_pairs.sortWithinPartitions("head", "tail", "rank", "id")
+    found = sorted_pairs.mapInArrow(_nearest, "id long, n_near long, rank long, best long")
+    best = F.min(F.struct("rank", F.col("best").alias("id")))
+    return found.groupBy("id").agg(F.sum("n_near").alias("n_near"), best.alias("best"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
