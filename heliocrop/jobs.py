@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliocrop.operators import analytics, fetchlog, indices, merge, payloads, quality, rollups
-from heliocrop.plans import ingest
+from heliocrop.operators import analytics, fetchlog, indices, merge, payloads, quality, rollups, versions
+from heliocrop.plans import hour_archive, ingest
 from heliocrop.plans import weather_tables as wt
 from heliocrop.schemas import HOURLY_MEASURES, TRANSFORM_MEASURES
 from heliocrop.session import TARGET_SETTING, checkpoint_root, target_path, work_path
@@ -262,7 +262,7 @@ def extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_upsert_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the hourly site-year archive (latest accepted body wins); returns it read back."""
     path = work_path(spark, "hourly-archive")
-    judged = payloads.accepted_only(_responses(spark, data_dir))
+    judged = ingest.judge_once(_responses(spark, data_dir))
     archive.write_archive(ingest.upserted_rows(judged, "hourly"), path)
     return ingest.read_hourly_archive(spark, path)
 
@@ -270,7 +270,7 @@ def archive_upsert_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_upsert_daily_sun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the daily sun site-year archive (latest accepted body wins); returns it read back."""
     path = work_path(spark, "daily-archive")
-    judged = payloads.accepted_only(_responses(spark, data_dir))
+    judged = ingest.judge_once(_responses(spark, data_dir))
     archive.write_archive(ingest.upserted_rows(judged, "daily"), path)
     return ingest.read_daily_archive(spark, path)
 
@@ -301,6 +301,28 @@ def refresh_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_refresh(spark, data_dir)["seasonal"])
 
 
+# --- the recurring run over date windows ---------------------------------------------
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folds the fetched windows into the lasting hourly archive; returns the published daily table."""
+    windows = read_table(spark, data_dir, "window_responses")
+    published = hour_archive.incremental_refresh(windows, target_path(spark, "hour-archive"))
+    return spark.read.parquet(published["daily"])
+
+
+def corrections_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per age of an hour when fetched, how many values were still missing or changed later."""
+    judged = payloads.accepted_only(read_table(spark, data_dir, "window_responses"))
+    return versions.corrections_by_age(hour_archive.fetched_hours(judged))
+
+
+def archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each archived hour with the time in which it was the latest known."""
+    windows = read_table(spark, data_dir, "window_responses")
+    return hour_archive.extend_history(windows, target_path(spark, "hour-history"))
+
+
 # --- further reports ------------------------------------------------------------------
 
 
@@ -326,7 +348,7 @@ def solar_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and year, hours whose archived and latest staged values disagree."""
-    judged = payloads.accepted_only(_responses(spark, data_dir))
+    judged = ingest.judge_once(_responses(spark, data_dir))
     archived = ingest.upserted_rows(judged, "hourly")
     staged = _hourly(spark, data_dir).select("site_id", "time", "loaded_at", *HOURLY_MEASURES)
     current = merge.upsert_staged_hours(staged)

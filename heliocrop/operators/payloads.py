@@ -5,9 +5,9 @@ arrays (``time`` and one per measure), a ``daily`` section (``time``,
 ``sunrise``, ``sunset``, ``daylight_duration``) and a units map for each.
 
 Each well-formed body is parsed exactly once.  ``decode`` is a single strict
-``from_json`` of the body as the only element of an array, so that trailing text
-or a second body is an error; every check and the flattening read that one
-struct.  Only a body the typed layout cannot hold is looked at again: a strict
+``from_json`` of the body in an array between two markers, so that trailing
+text, a second body or text that closes the array is an error; every check and
+the flattening read that one struct.  Only a body the typed layout cannot hold is looked at again: a strict
 parser tells invalid JSON from a valid object with odd values, whose good array
 elements are kept while text in number arrays becomes null.  A body with more
 arrays than the known variables has them counted by name for the length check.
@@ -54,10 +54,22 @@ _WRAPPED = StructType([StructField("b", ArrayType(PAYLOAD)), StructField("_corru
 _BY_NAME = "hourly map<string, string>, hourly_units map<string, string>, daily map<string, string>, daily_units map<string, string>"
 
 
+#: Stands before and after the body in the array; one is missing if the body itself closed the array.
+_MARKER = "beside-the-body"
+
+
 def decode(body: Column | str = "body") -> Column:
-    """The body as the only element of ``b``; ``_corrupt_record`` is set if it does not fit."""
+    """The body as the second of three elements of ``b``; ``_corrupt_record`` is set if it does not fit."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(F.concat(F.lit('{"b":['), b, F.lit("]}")), _WRAPPED, _JSON_OPTIONS)
+    marker = f'{{"daily_units":{{"time":"{_MARKER}"}}}}'
+    wrapped = F.concat(F.lit(f'{{"b":[{marker},'), b, F.lit(f",{marker}]}}"))
+    return F.from_json(wrapped, _WRAPPED, _JSON_OPTIONS)
+
+
+def _is_alone(elements: Column) -> Column:
+    """Whether there is one element between two markers."""
+    marked = [F.try_element_at(F.get(elements, F.lit(i))["daily_units"], F.lit("time")) for i in (0, 2)]
+    return (F.size(elements) == 3) & marked[0].eqNullSafe(F.lit(_MARKER)) & marked[1].eqNullSafe(F.lit(_MARKER))
 
 
 def _typed_by_name(sections: Column, body: Column) -> Column:
@@ -93,14 +105,14 @@ def with_payload(responses: DataFrame, only: Column | None = None) -> DataFrame:
     """
     strict = decode("body") if only is None else F.when(only, decode("body"))
     typed = F.col("_strict")
-    flagged = typed["_corrupt_record"].isNotNull() | (F.size(typed["b"]) != 1)
+    flagged = typed["_corrupt_record"].isNotNull() | ~_is_alone(typed["b"])
     by_name = F.from_json("body", _BY_NAME, _JSON_OPTIONS)
     return (
         responses.withColumn("_strict", strict)
         .withColumn("_by_name", F.when(flagged, by_name))
         .withColumn(
             "payload",
-            F.when(flagged, _typed_by_name(F.col("_by_name"), F.col("body"))).otherwise(F.get(typed["b"], F.lit(0))),
+            F.when(flagged, _typed_by_name(F.col("_by_name"), F.col("body"))).otherwise(F.get(typed["b"], F.lit(1))),
         )
         .drop("_strict", "_by_name")
     )
@@ -137,8 +149,8 @@ def verdict(payload: Column, body: Column) -> Column:
     # pay for the key listing (a third parse).
     empty_object = nothing_known & (F.size(F.json_object_keys(body)) == 0)
     blank = corrupt.isNotNull() & F.btrim(corrupt, F.lit(_JSON_SPACE)).isin("", "null")
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    invalid = listed.isNull() | F.try_variant_get(listed, "$[1]", "variant").isNotNull()
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_MARKER}"]')))
+    invalid = ~F.try_variant_get(listed, "$[1]", "string").eqNullSafe(F.lit(_MARKER))
     not_an_object = corrupt.isNotNull() & (invalid | F.json_object_keys(body).isNull())
     hourly_arrays = [hourly["time"]] + [hourly[m] for m in HOURLY_MEASURES]
     daily_arrays = [daily["time"]] + [daily[v] for v in DAILY_VARIABLES]

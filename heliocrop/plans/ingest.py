@@ -9,9 +9,9 @@ append them to the staging tables, duplicates kept.  Sink errors raise.
 daily, monthly and seasonal tables recomputed from the *archive* (one body per
 site-year, the latest fetched), so running it twice gives the same tables.
 
-Bodies are decoded once per job: the judged responses are checkpointed to the
-shared checkpoint folder, and every branch (quarantine, outcomes, archive,
-staging) reads that checkpoint.  Within the archive step, the latest accepted
+Bodies are decoded once per job: ``judge_once`` stores the verdicts and decoded
+arrays as columns in the shared work folder, and every branch (quarantine,
+outcomes, archive, staging) reads the columns it needs there.  Within the archive step, the latest accepted
 body of each site-year is chosen on response-level metadata (one small row per
 response) and only those bodies are flattened.
 """
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from heliocrop.operators import fetchlog, payloads
 from heliocrop.plans import weather_tables as wt
 from heliocrop.schemas import INGESTED_DAILY, INGESTED_HOURLY
-from heliocrop.session import checkpoint_root
-from heliocrop.sources import archive, publish, staging
+from heliocrop.session import stored
+from heliocrop.sources import archive, staging
 
 
 class NoAcceptedBodyError(RuntimeError):
@@ -50,6 +50,13 @@ def rejected_payloads(responses: DataFrame) -> DataFrame:
     return payloads.rejected_payloads(payloads.accepted_only(responses))
 
 
+def judge_once(responses: DataFrame) -> DataFrame:
+    """Judged responses with row counts, their decoded bodies stored as columns."""
+    judged = payloads.with_row_counts(payloads.judge(responses)).drop("body")
+    # For bodies that did not fit the layout, this field repeats the whole text.
+    return stored(judged.withColumn("payload", F.col("payload").dropFields("_corrupt_record")), "judged-bodies")
+
+
 def latest_accepted(judged: DataFrame) -> DataFrame:
     """Per site and payload year, the accepted response fetched last (ties: larger id).
 
@@ -82,7 +89,9 @@ def upserted_rows(
     """
     winners = latest_accepted(judged)
     if archived is not None:
-        winners = winners.join(archived, ["site_id", "year"], "left")
+        known = archived.select(*(F.col(c).alias(f"archived_{c}") for c in archive.SITE_YEAR), "archived_at")
+        same = [F.col(c).eqNullSafe(F.col(f"archived_{c}")) for c in archive.SITE_YEAR]
+        winners = winners.join(known, same, "left")
         winners = winners.filter("archived_at is null or fetched_at >= archived_at")
     chosen = judged.join(winners.select("response_id"), "response_id", "left_semi")
     flatten = payloads.flatten_hourly if section == "hourly" else payloads.flatten_daily
@@ -111,19 +120,13 @@ class ExtractPaths:
     daily_staging: str
 
 
-def _judged_once(responses: DataFrame) -> DataFrame:
-    checkpoint_root(responses.sparkSession)
-    judged = payloads.with_row_counts(payloads.judge(responses)).drop("body")
-    return judged.checkpoint(eager=True)
-
-
 def extract_job(responses: DataFrame, paths: ExtractPaths) -> DataFrame:
     """Runs the whole extract over the logged responses; returns per-request outcomes.
 
     Writes, in order: the quarantine (overwritten), the two archives (dynamic
     overwrite of the site-years written) and the two staging tables (append).
     """
-    judged = _judged_once(responses)
+    judged = judge_once(responses)
     payloads.rejected_payloads(judged).write.mode("overwrite").parquet(paths.quarantine)
     update_archive(judged, "hourly", paths.hourly_archive)
     update_archive(judged, "daily", paths.daily_archive)
@@ -177,20 +180,11 @@ def refresh(
     days, recomputed on every run.
     """
     spark = responses.sparkSession
-    judged = _judged_once(responses)
+    judged = judge_once(responses)
     if judged.filter(F.col("accepted")).limit(1).count() == 0:
         raise NoAcceptedBodyError("no accepted archive body; nothing to publish")
     payloads.rejected_payloads(judged).write.mode("overwrite").parquet(paths.quarantine)
     update_archive(judged, "hourly", paths.hourly_archive)
     update_archive(judged, "daily", paths.daily_archive)
     hourly = read_hourly_archive(spark, paths.hourly_archive)
-    daily = wt.daily_indicator_table(hourly, by).checkpoint(eager=True)
-    return publish.publish_tables(
-        {
-            "daily": daily,
-            "monthly": wt.monthly_table(daily, by),
-            "seasonal": wt.seasonal_table(daily, by),
-        },
-        paths.published,
-        fmt,
-    )
+    return wt.publish_daily(wt.daily_indicator_table(hourly, by), paths.published, by, fmt)

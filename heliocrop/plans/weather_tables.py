@@ -61,7 +61,12 @@ MONTHLY_COLUMNS: tuple[str, ...] = (
 
 def daily_indicator_table(staged_hourly: DataFrame, by: Sequence[str] = ("site_id",)) -> DataFrame:
     """The 19-column daily indicator table (plus ``by`` keys first)."""
-    daily = daily_features(daily_rollup(staged_hourly, by))
+    return indicators(daily_rollup(staged_hourly, by), by)
+
+
+def indicators(rolled: DataFrame, by: Sequence[str] = ("site_id",)) -> DataFrame:
+    """The daily indicator table from raw daily aggregates."""
+    daily = daily_features(rolled)
     daily = with_daily_indices(daily, by)
     daily = daily.withColumns(
         {
@@ -108,23 +113,31 @@ def publish_named(
     return names
 
 
-def transform_job(
-    staged_hourly: DataFrame,
+def publish_daily(
+    daily: DataFrame,
     target: str,
     by: Sequence[str] = ("site_id",),
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> dict[str, str]:
-    """Computes and publishes the three tables, each replacing its previous version.
+    """Publishes a daily indicator table with its monthly and seasonal tables, each replacing its last version.
 
     The daily table is checkpointed (reliably, to the shared checkpoint folder)
     before the monthly and seasonal tables are derived from it, so all three
-    published tables come from one consistent read of the staging rows.
+    published tables come from one consistent read of the rows below it.
     """
-    checkpoint_root(staged_hourly.sparkSession)
-    daily = daily_indicator_table(staged_hourly, by).checkpoint(eager=True)
-    monthly = monthly_table(daily, by)
-    seasonal = seasonal_table(daily, by)
-    return publish_tables(
-        {"daily": daily, "monthly": monthly, "seasonal": seasonal}, target, fmt, options
-    )
+    checkpoint_root(daily.sparkSession)
+    daily = daily.checkpoint(eager=True)
+    tables = {"daily": daily, "monthly": monthly_table(daily, by), "seasonal": seasonal_table(daily, by)}
+    return publish_tables(tables, target, fmt, options)
+
+
+def transform_job(
+    staged_hourly: DataFrame,
+    target: str,
+    by: Sequence[str] = ("site_id",),
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> dict[str, str]:
+    """Computes and publishes the three tables from staged hourly rows."""
+    return publish_daily(daily_indicator_table(staged_hourly, by), target, by, fmt, options)

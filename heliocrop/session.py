@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -80,3 +80,13 @@ def target_path(spark: SparkSession, name: str) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a new folder of the shared work folder and reads it back.
+
+    What follows reads only the columns it needs, and restarts from there if executors are lost.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,7 +2,9 @@
 
 A data folder holds one Parquet dataset per table, named after the table:
 ``sites``, ``weather_variables``, ``hourly_obs`` (hourly staging),
-``daily_sun`` (daily staging) and ``archive_responses`` (the fetch log).
+``daily_sun`` (daily staging), and the fetch logs of whole years
+(``archive_responses``), of 14-day windows (``window_responses``) and of the whole
+plan (``plan_responses``).
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-TABLES = ("sites", "weather_variables", "hourly_obs", "daily_sun", "archive_responses")
+TABLES = ("sites", "weather_variables", "hourly_obs", "daily_sun", "archive_responses", "window_responses", "plan_responses")
 
 
 class MissingTableError(RuntimeError):

@@ -73,6 +73,9 @@ CASES = [
     ('{"hourly": {"time": "now"}, "daily": {}, "hourly_units": {}, "daily_units": {}}', "no_rows"),
     ('{"hourly": {"time": ["1967-01-01T00:00"]}, "daily": {}, "hourly_units": [1], "daily_units": {}}',
      "missing_units"),
+    (body() + '],"x":[1', "malformed"),
+    (body() + '],"b":[' + body(), "malformed"),
+    (body() + "," + body(), "malformed"),
     (body(), None),
     (body(drop=("soil_moisture_0_to_1cm", "soil_moisture_3_to_9cm")), None),
 ]

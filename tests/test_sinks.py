@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -127,3 +128,25 @@ def test_jobs_leave_results_in_the_target(spark, small_dir, tmp_path):
         spark.conf.unset(TARGET_SETTING)
     assert runs[0] == runs[1] == spark.read.parquet(f"{tmp_path}/weather-tables/daily").count()
     assert {p.name for p in (tmp_path / "weather-tables").iterdir()} == {"daily", "monthly", "seasonal"}
+
+
+def test_bodies_without_a_year_keep_the_newest_version(spark, tmp_path):
+    # Made-up bodies whose first hour is null, empty, or a long text.
+    texts = [None, "", "no time " * 50]
+    bodies = [json.dumps({"hourly": {"time": [t, "1967-01-01T01:00"]}, "hourly_units": {}, "daily": {}, "daily_units": {}}) for t in texts]
+    older, newer = responses(spark, bodies), responses(spark, bodies * 2).filter("response_id > 2")
+    path = str(tmp_path / "archive")
+    for log in (newer, older):
+        ingest.update_archive(ingest.judge_once(log), "hourly", path)
+        rows = ingest.read_hourly_archive(spark, path).filter("position = 1").collect()
+        assert {(r["response_id"], r["year"]) for r in rows} == {(3, None), (4, ""), (5, "no time " * 50)}
+
+
+def test_each_branch_reads_stored_columns_instead_of_bodies(spark, tmp_path):
+    log = str(tmp_path / "log")
+    responses(spark, [body(), body(hours=3)]).write.parquet(log)
+    judged = ingest.judge_once(spark.read.parquet(log))
+    rows = ingest.upserted_rows(judged, "hourly")
+    assert rows.count() == 3 and not any(log in f for f in rows.inputFiles())
+    units = judged.select("payload.hourly_units")._jdf.queryExecution().executedPlan().toString()
+    assert "hourly:struct" not in units
