@@ -11,9 +11,10 @@ shared checkpoint folder, and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliocrop.operators import analytics, fetchlog, indices, merge, payloads, quality, rollups, versions
-from heliocrop.plans import hour_archive, ingest
+from heliocrop.operators import analytics, fetchlog, indices, merge, near_sites, payloads, profiles, quality, rollups, series, versions
+from heliocrop.plans import hour_archive, ingest, solar_forecast
 from heliocrop.plans import weather_tables as wt
 from heliocrop.schemas import HOURLY_MEASURES, TRANSFORM_MEASURES
 from heliocrop.session import TARGET_SETTING, checkpoint_root, target_path, work_path
@@ -323,6 +324,33 @@ def archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hour_archive.extend_history(windows, target_path(spark, "hour-history"))
 
 
+# --- series, estimates and forecasts --------------------------------------------------
+
+
+def hourly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of each site once, gaps of up to six hours interpolated."""
+    return series.filled_series(_hourly(spark, data_dir))
+
+
+def near_site_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the filled series still lacks, estimated from the eight nearest sites."""
+    return near_sites.estimate_missing(hourly_series_filled(spark, data_dir), read_table(spark, data_dir, "sites"))
+
+
+def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged values far outside what is usual for their site and calendar month."""
+    staged = _hourly(spark, data_dir)
+    return profiles.unusual_values(staged, profiles.update_profiles(staged, target_path(spark, "usual-values")))
+
+
+def solar_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total solar radiation of each site's last 90 days, each forecast from the days before it."""
+    days = refresh(spark, data_dir).select("site_id", "date", "total_solar_radiation")
+    first = solar_forecast.first_forecast_date(days)
+    model = solar_forecast.train(days.filter(F.col("date") < F.lit(first).cast("date")), target_path(spark, "solar-model"))
+    return solar_forecast.forecast(days, model, first)
+
+
 # --- further reports ------------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ import tempfile
 
 from heliocrop.operators import rollups
 from heliocrop.schemas import STAGING_HOURLY
-from heliocrop.streaming import changelog, staging_streams
+from heliocrop.streaming import changelog, silence, staging_streams
 
 from .compare import assert_same, spark_rows
 
@@ -156,3 +156,21 @@ def test_far_future_hour_closes_no_day(spark):
         spark, lambda s, ck, root: staging_streams.start_future_hours(s, f"{root}/future", ck), arrivals
     )
     assert [r["time"] for r in spark.read.parquet(f"{root}/future").collect()] == ["2091-01-01T00:00"]
+
+
+def test_silent_sites_are_reported_once_while_silent(spark):
+    # Loading days made up for the test: site 1 falls silent twice, site 2 reports every second day.
+    def on(site, *days):
+        return [(site, "junk", None, None, d) for d in days]
+
+    arrivals = [on(1, 1, 1, 3) + on(2, 1, 3, 5, 6), on(2, 8, 8, 10) + on(1, 9), on(2, 12)]
+    expected = [{(1, 3, 5)}, {(1, 3, 5), (1, 9, 11)}]
+    root = tempfile.mkdtemp(prefix="heliocrop-stream-test-")
+    landing, out, checkpoint = (os.path.join(root, name) for name in ("in", "out", "ck"))
+    for batches, alerts in zip((arrivals[:1], arrivals[1:]), expected, strict=True):
+        for batch in batches:
+            land(spark, landing, batch)
+        stream = spark.readStream.schema(STAGING_HOURLY).option("maxFilesPerTrigger", 1).parquet(landing)
+        silence.start_silence_alerts(stream, out, checkpoint).awaitTermination()
+        found = spark.read.parquet(out).collect()
+        assert {(r["site_id"], r["silent_since"].day, r["due_at"].day) for r in found} == alerts and len(found) == len(alerts)
