@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliocrop.operators import analytics, fetchlog, indices, merge, near_sites, payloads, profiles, quality, rollups, series, versions
+from heliocrop.operators import analytics, fetchlog, indices, merge, near_sites, payloads, planning, profiles, quality, rollups, series, versions
 from heliocrop.plans import hour_archive, ingest, solar_forecast
 from heliocrop.plans import weather_tables as wt
 from heliocrop.schemas import HOURLY_MEASURES, TRANSFORM_MEASURES
@@ -276,15 +276,15 @@ def archive_upsert_daily_sun(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_daily_archive(spark, path)
 
 
-def _refresh(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    root = target_path(spark, "refresh")
+def _refresh(spark: SparkSession, data_dir: str, log: str = "archive_responses") -> dict[str, str]:
+    root = target_path(spark, "refresh" if log == "archive_responses" else f"refresh-{log}")
     paths = ingest.RefreshPaths(
         quarantine=f"{root}/quarantine",
         hourly_archive=f"{root}/archive/hourly",
         daily_archive=f"{root}/archive/daily",
         published=f"{root}/published",
     )
-    return ingest.refresh(_responses(spark, data_dir), paths, SITE)
+    return ingest.refresh(read_table(spark, data_dir, log), paths, SITE)
 
 
 def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,6 +351,16 @@ def solar_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return solar_forecast.forecast(days, model, first)
 
 
+def crop_cycle_by_sowing_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every possible sowing date, when a crop would ripen and under what weather."""
+    return planning.crop_cycles(spark.read.parquet(_refresh(spark, data_dir, "plan_responses")["daily"]))
+
+
+def solar_storage_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the storage that a solar plant needs to deliver steadily through its worst dark period."""
+    return planning.storage_need(spark.read.parquet(_refresh(spark, data_dir, "plan_responses")["daily"]))
+
+
 # --- further reports ------------------------------------------------------------------
 
 
