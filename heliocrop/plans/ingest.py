@@ -51,8 +51,15 @@ def rejected_payloads(responses: DataFrame) -> DataFrame:
 
 
 def judge_once(responses: DataFrame) -> DataFrame:
-    """Judged responses with row counts, their decoded bodies stored as columns."""
-    judged = payloads.with_row_counts(payloads.judge(responses)).drop("body")
+    """Judged responses with row counts, their decoded bodies stored as columns.
+
+    Bodies compress well, so one task's share of a log can hold gigabytes of text;
+    they are dealt out evenly before they are decoded.  The number of tasks is given,
+    as adaptive execution would merge them again by their compressed size.
+    """
+    tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = responses.repartition(tasks, "response_id")
+    judged = payloads.with_row_counts(payloads.judge(dealt)).drop("body")
     # For bodies that did not fit the layout, this field repeats the whole text.
     return stored(judged.withColumn("payload", F.col("payload").dropFields("_corrupt_record")), "judged-bodies")
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 import pytest
 
@@ -72,6 +74,38 @@ def test_fetched_log_feeds_the_extract(spark, fetched):
     assert hourly.count() == sum(1 for v in SCRIPTS.values() if v[2])
 
 
+class Noted(Scripted):
+    """Also notes every request in a folder, as it is sent from other processes."""
+
+    def __init__(self, script, folder):
+        super().__init__(script)
+        self.folder = folder
+
+    def get(self, url, timeout):
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+            f.write(url)
+        return super().get(url, timeout)
+
+
+def test_each_request_is_sent_once_and_its_body_saved(spark, tmp_path):
+    sent = tmp_path / "sent"
+    sent.mkdir()
+    keys = ["ok", "missing", "server", "ok2"]
+    plan = spark.createDataFrame(
+        [(i, 1967, "1967-01-01", "1967-12-31", f"https://archive.invalid/v1?site={k}") for i, k in enumerate(keys)],
+        "site_id long, year int, start_date string, end_date string, url string",
+    )
+    transport = Noted({k: SCRIPTS[k.rstrip("2")][0] for k in keys}, str(sent))
+    log = str(tmp_path / "log")
+    for run in (1, 2):
+        fetch.fetch_to_log(plan, log, run, transport, partitions=2, pacing=fetch.Pacing(pause_seconds=0))
+        saved = spark.read.parquet(log)
+        hourly = ingest.ingest_hourly(saved)
+        assert saved.count() == len(list(sent.iterdir())) == 4 * run
+        assert sorted(r["site_id"] for r in hourly.collect()) == sorted([0, 3] * run)
+        assert saved.select("request_id").distinct().count() == 4 * run
+
+
 def test_retry_wait_rules():
     pacing = fetch.Pacing()
     assert fetch.retry_wait(1, None, pacing) == 20

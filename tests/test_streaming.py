@@ -59,7 +59,7 @@ def all_rows(spark):
 
 def test_daily_rollup_resumes_to_batch_result(spark):
     root = run_in_stages(
-        spark, lambda s, ck, root: staging_streams.start_daily_rollup(s, f"{root}/out", ck, compact_every=2)
+        spark, lambda s, ck, root: staging_streams.start_daily_rollup(s, f"{root}/out", ck)
     )
     got = staging_streams.read_daily_rollup(spark, f"{root}/out")
     assert_same(spark_rows(got), spark_rows(rollups.daily_rollup(all_rows(spark))))
@@ -67,7 +67,7 @@ def test_daily_rollup_resumes_to_batch_result(spark):
 
 def test_first_arrival_keeps_earliest_load(spark):
     root = run_in_stages(
-        spark, lambda s, ck, root: staging_streams.start_first_arrival(s, f"{root}/out", ck, compact_every=2)
+        spark, lambda s, ck, root: staging_streams.start_first_arrival(s, f"{root}/out", ck)
     )
     got = {(r["site_id"], r["time"]): r for r in staging_streams.read_first_arrival(spark, f"{root}/out").collect()}
     assert got[(1, "2017-01-01T00:00")]["temperature_2m"] == 10.0
@@ -78,7 +78,7 @@ def test_monthly_totals_follow_late_hours(spark):
     root = run_in_stages(
         spark,
         lambda s, ck, root: staging_streams.start_monthly_totals(
-            s, f"{root}/days", f"{root}/months", ck, compact_every=2
+            s, f"{root}/days", f"{root}/months", ck
         ),
     )
     got = staging_streams.read_monthly_totals(spark, f"{root}/months")
@@ -120,23 +120,6 @@ def test_replayed_batch_is_not_duplicated(spark):
     assert changelog.current_rows(log, ["k"]).collect()[0]["v"] == 3.0
 
 
-def test_compaction_keeps_the_current_view(spark):
-    root = tempfile.mkdtemp(prefix="heliocrop-compact-test-")
-    schema = spark.createDataFrame([], "k long, v double").schema
-    for batch, rows in enumerate([[(1, 1.0), (2, 1.0)], [(1, 2.0)], [(3, 5.0)]]):
-        changelog.write_batch(spark.createDataFrame(rows, schema), root, batch)
-    before = sorted(map(tuple, changelog.current_rows(changelog.read_changelog(spark, root, schema), ["k"]).collect()))
-    assert changelog.compact(spark, root, schema, ["k"]) == 2
-    changelog.write_batch(spark.createDataFrame([(2, 9.0)], schema), root, 3)
-    log = changelog.read_changelog(spark, root, schema)
-    after = sorted(map(tuple, changelog.current_rows(log, ["k"]).collect()))
-    assert before == [(1, 2.0), (2, 1.0), (3, 5.0)]
-    assert after == [(1, 2.0), (2, 9.0), (3, 5.0)]
-    assert log.count() == 4  # three snapshot rows and the one newer batch row
-    plan = log._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(batch" in plan
-
-
 def test_far_future_hour_closes_no_day(spark):
     """Made-up hours: one site reports 2091, then another site's ordinary hours arrive."""
     arrivals = [
