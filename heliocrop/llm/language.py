@@ -104,7 +104,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     The sample is fixed by a hash of the ids.  Only the n-gram presence of the
     sampled texts reaches the driver, two kilobytes each whatever their length.
     """
-    labelled = docs.filter(F.col(lang).isNotNull() & has_letter(F.col(text)))
+    labelled = docs.select(doc_id, text, lang).filter(F.col(lang).isNotNull() & has_letter(F.col(text)))
     order = Window.partitionBy(lang).orderBy(F.xxhash64(doc_id), doc_id)
     ids = labelled.select(doc_id, lang).withColumn("_at", F.row_number().over(order))
     ids = ids.filter(F.col("_at") <= SAMPLE_PER_LANGUAGE).select(F.col(doc_id).alias("_id")).distinct()

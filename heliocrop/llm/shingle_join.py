@@ -1,23 +1,20 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles.
 
 A document is its set of distinct five-word shingles.  Two documents link if the
-shared shingles are at least three quarters of all they have together.  Such
-pairs share one of the rarest quarter (plus one) of each one's shingles, which is
-where the search starts:
-
-* The inverted lists of those rare shingles are short; a join merges them.
-  Frequencies come from one count over all documents in ``CELLS`` cells, which
-  orders shingles the same way everywhere.
-* Each set has a signature: a bit per shingle hash, flipped by every shingle that
-  falls on it.  Bits that differ are at most the shingles that differ, so a pair with
-  more of them than linked sets can have is no link, whatever its texts.
-* A remaining candidate is then settled by a T-occurrence test after DivideSkip: hits on the
-  rare shingles are merged first, and only a document that can still reach the
-  required overlap is probed for the frequent ones by binary search.
-
-Equal sets are one node.  Members of an inverted list are first compared with its
-least node, which joins most groups of copies without trying their pairs; only
-pairs that still lie in different components are tried afterwards, all of them.
+shared shingles are at least three quarters of all they have together.  This is a
+T-occurrence search over inverted lists, split as in DivideSkip:
+
+* Shingles are ordered by how many sets have them.  Linked sets share one of the
+  rarest quarter (plus one) of each, so only those lists are merged.  Shingles of a
+  single set are counted first and need no list: a document with a quarter of them
+  has no near-duplicate, whatever passages it shares with others.
+* The long lists are never merged.  A candidate is settled by probing its set for
+  the other's shingles by binary search.
+
+Equal sets are one node.  On each list, the node with the fewest shingles of its own
+is the hub, as the original among edited copies is.  All others are compared with it
+first, which joins most groups of copies without trying their pairs; only pairs that
+still lie in different components are tried afterwards, all of them.
 
 Words lie between ASCII white space, compared with A-Z as a-z.  A text of fewer
 than five words is one shingle; null and blank texts have none and link to
@@ -28,26 +25,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from heliocrop.llm.components import connected_components
-from heliocrop.llm.frames import order_key, shared_keys, stored, text_slices, with_computed
-from heliocrop.llm.words import SPACED_LOWER, hash_words, mix, ragged, window_hashes, windows_within
+from heliocrop.llm.frames import order_key, stored, text_slices
+from heliocrop.llm.words import SPACED_LOWER, hash_words, mix, window_hashes, windows_within
 
 SHINGLE_WORDS = 5
-#: Cells of the frequency count, by the leading bits of a shingle's hash.
+#: Cells in which very frequent shingles are told apart, by the leading bits of their hash.
 _CELL_BITS = 18
 CELLS = 1 << _CELL_BITS
-#: Candidate pairs are compared in so many parts, of which only one has its texts on disk at a time.
-_COMPARING_ROUNDS = 4
 #: Inverted lists are made in so many parts, so that only one part's shuffle files are on disk at a time.
-_LISTING_ROUNDS = 2
+_LISTING_ROUNDS = 4
+#: Bytes of shingle sets that are dealt out to the lists at a time.
+_SLICE_BYTES = 1_000_000
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,104 +60,174 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([hashes, mix(whole + np.uint64(1))]), np.concatenate([owner, short])
 
 
-def _sets(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts, rarest first within each, and each text's first one."""
+def _sets(texts: pa.Array) -> dict[str, pa.Array]:
+    """Each text's distinct shingles as sorted 64-bit numbers, how many they are, and a hash of the set."""
     hashes, owner = _shingles(texts)
-    cell = (hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
-    order = np.argsort((levels[cell].astype(np.uint64) << np.uint64(58)) | (hashes >> np.uint64(6)))
-    order = order[np.argsort(owner[order], kind="stable")]
-    hashes, owner = hashes[order], owner[order]
-    fresh = np.ones(len(hashes), bool)
-    fresh[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[fresh], np.searchsorted(owner[fresh], np.arange(len(texts) + 1))
-
-
-def signature(shingles: np.ndarray) -> bytes:
-    """Parities of the shingles on each of 2^k bits, at least 64 and at least as many as shingles."""
-    bits = max(64, 1 << (len(shingles) - 1).bit_length())
-    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
-    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+    hashes = hashes[np.argsort(owner, kind="stable")]
+    ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
+    found = [np.unique(part) for part in np.split(hashes, ends[:-1])]
+    hashes = np.concatenate(found)
+    first = np.append(0, np.cumsum([len(part) for part in found]))
+    size = np.diff(first)
+    sums = np.append(np.uint64(0), np.cumsum(mix(hashes)))
+    return {
+        "n_shingles": pa.array(size, pa.int64()),
+        "node": pa.array(mix(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64)).view(np.int64)),
+        "shingles": pa.array([part.tobytes() for part in found], pa.binary()),
+    }
 
 
-def differing_bits(a: bytes, b: bytes) -> int:
-    """A lower bound on how many shingles only one of two sets has; the longer signature is folded."""
-    width = min(len(a), len(b))
-    both = np.frombuffer(a + b, np.uint8).reshape(-1, width)
-    return int(np.bitwise_count(np.bitwise_xor.reduce(both, axis=0)).sum())
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of rows (doc, text), without the texts."""
+    for batch in batches:
+        docs, texts = batch.columns
+        texts = texts.fill_null("")
+        for at, count in text_slices(texts):
+            yield pa.RecordBatch.from_pydict({"doc": docs.slice(at, count), **_sets(texts.slice(at, count))})
 
 
-@F.pandas_udf(T.BooleanType())
-def _signatures_allow(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
-    """Whether sets of ``sizes`` shingles together can link: at most a seventh of them may differ."""
-    return pd.Series([7 * differing_bits(x, y) <= n for x, y, n in zip(a, b, sizes, strict=True)], dtype=bool)
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
 
 
-def frequency_levels(docs: DataFrame, text: str) -> np.ndarray:
-    """Per cell, the logarithm of how often its shingles occur in all documents."""
+def frequent_cells(sets: DataFrame) -> np.ndarray:
+    """Per cell, how many shingles fall on it if they are far more than on others, else 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
-            texts = batch.column(0).fill_null("")
-            for at, rows in text_slices(texts):
-                hashes, _ = _shingles(texts.slice(at, rows))
-                total += np.bincount((hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64), minlength=CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total[cells])], ["cell", "n"])
-
-    rows = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "cell int, n long")
-    levels = np.zeros(CELLS, np.uint8)
+            for at, rows in text_slices(batch.column(0)):
+                shingles = b"".join(batch.column(0).slice(at, rows).to_pylist())
+                total += np.bincount(_cells(np.frombuffer(shingles, np.uint64)), minlength=CELLS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[at])], ["cell", "n"])
+
+    total = np.zeros(CELLS, np.int64)
+    rows = sets.select("shingles").mapInArrow(count, "cell int, n long")
     for cell, n in rows.groupBy("cell").agg(F.sum("n")).toLocalIterator():
-        levels[cell] = n.bit_length()
-    return levels
+        total[cell] = n
+    return np.where(total > 1000 + 8 * total.mean(), total, 0)
 
 
-def reaches_overlap(query: np.ndarray, other: np.ndarray) -> bool:
-    """Whether two sets, rarest shingles first, share three quarters of their union.
+def _postings(sets: DataFrame, frequent: Broadcast, turn: int | None) -> DataFrame:
+    """Rows (``key``, ``node``, ``size``, ``n``) for the shingles of one turn, or with None for the frequent ones.
 
-    The query's rare shingles are merged with the other's; the frequent ones are
-    probed by binary search, unless the required overlap is out of reach.
+    A task lists each node once, so a large group of copies adds few rows.  ``n`` is the
+    count of a frequent shingle's cell; others are yet to be counted.
     """
-    required = -(-3 * (len(query) + len(other)) // 7)
-    if min(len(query), len(other)) < required:
-        return False
-    rare = len(query) // 4 + 1
-    other = np.sort(other)
 
-    def hits(wanted: np.ndarray) -> int:
-        at = np.minimum(np.searchsorted(other, wanted), len(other) - 1)
-        return int((other[at] == wanted).sum())
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for at, count in text_slices(batch.column("shingles"), _SLICE_BYTES):
+                part = batch.slice(at, count)
+                new = [node not in seen and not seen.add(node) for node in part.column("node").to_pylist()]
+                part = part.filter(pa.array(new, pa.bool_()))
+                keys = np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.uint64)
+                size = part.column("n_shingles").to_numpy()
+                n = frequent.value[_cells(keys)]
+                chosen = np.flatnonzero(n > 0 if turn is None else (n == 0) & (keys % np.uint64(_LISTING_ROUNDS) == turn))
+                owner = np.repeat(np.arange(len(size)), size)[chosen]
+                found = (keys[chosen].view(np.int64), part.column("node").to_numpy()[owner], size[owner], n[chosen])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["key", "node", "size", "n"])
+
+    return sets.select("node", "n_shingles", "shingles").mapInArrow(rows, "key long, node long, size long, n long")
+
+
+def _by_key(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows sorted by key, those whose key stands on several, and on how many each."""
+    starts = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1]))
+    count = np.diff(starts, append=rows.shape[1])
+    n = np.repeat(count, count)
+    return rows[:, n > 1], n[n > 1]
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (key, node, size) sorted by key, those whose key several nodes have, once each, and how many have it."""
+    waiting: list[np.ndarray] = []  # the rows of the last key so far
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            waiting.append(np.stack([c.to_numpy() for c in batch.columns]))
+            if waiting[-1][0, -1] == waiting[0][0, 0]:
+                continue
+        if not waiting:
+            continue
+        rows = np.concatenate(waiting, axis=1)
+        end = rows.shape[1] if batch is None else np.searchsorted(rows[0], rows[0, -1])
+        waiting, rows = [rows[:, end:]], rows[:, :end]
+        if not end:
+            continue
+        rows, _ = _by_key(rows)
+        if rows.shape[1]:
+            rows = rows[:, np.lexsort(rows[1::-1])]
+            rows, n = _by_key(rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*rows, n)], ["key", "node", "size", "n"])
+
+
+def _rare_lists(sets: DataFrame) -> DataFrame:
+    """Inverted lists of the shingles that are among the rarest quarter of a node's, each with its hub."""
+    frequent = sets.sparkSession.sparkContext.broadcast(frequent_cells(sets))
+    counted = []
+    for turn in range(_LISTING_ROUNDS):
+        keys = _postings(sets, frequent, turn).select("key", "node", "size")
+        keys = keys.repartition("key").sortWithinPartitions("key")
+        counted.append(stored(keys.mapInArrow(_shared, "key long, node long, size long, n long"), "shared-shingles"))
+    common = _postings(sets, frequent, None).distinct()
+    shared = reduce(DataFrame.union, [*counted, common])
+
+    # Whatever is not among the most frequent three quarters of the set is among the rarest.
+    from_the_top = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("key"))
+    ranked = shared.withColumns(
+        {"place": F.row_number().over(from_the_top), "shared": F.count("*").over(Window.partitionBy("node"))}
+    )
+    rare = ranked.filter(F.col("place") >= F.col("size") - F.floor(F.col("size") / 4))
+    own = (1 - F.col("shared") / F.col("size")).alias("own")
+    rare = stored(rare.select("key", "node", "size", own), "rare-shingles")
+    hubs = rare.groupBy("key").agg(F.min(F.struct("own", "node", "size")).alias("hub"), F.count("*").alias("n"))
+    return rare.join(hubs.filter("n > 1").select("key", "hub"), "key").select("key", "node", "size", "hub")
 
-    found = hits(query[:rare])
-    return found + len(query) - rare >= required and found + hits(query[rare:]) >= required
 
+def _sizes_allow(a: Column, b: Column) -> Column:
+    return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, levels) -> DataFrame:
-    """The pairs (``a`` > ``b``) of nodes that link, settled on the texts of their first documents."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(wanted, "node").select("node", "doc", "text_hash")
-    texts = stored(docs.join(wanted, ["doc", "text_hash"]).select("node", "text"), "texts-to-compare")
+
+def reaches_overlap(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets share three quarters of their union; the smaller one's shingles are probed for."""
+    a, b = sorted((a, b), key=len)
+    required = -(-3 * (len(a) + len(b)) // 7)
+    if len(a) < required:
+        return False
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    return int((b[at] == a).sum()) >= required
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a`` > ``b``) of nodes that link."""
+    # Stored first, so that Spark knows its size and does not move all sets for a few.
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes-to-compare")
+    wanted = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.any_value("shingles").alias("shingles"))
+    wanted = stored(wanted, "sets-to-compare")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node = query = None
         for batch in batches:
-            for at, rows in text_slices(batch.column("text")):
-                part = batch.slice(at, rows)
-                sets, first = _sets(part.column("text"), levels.value)
-                keep = []
-                for i, b in enumerate(part.column("b").to_pylist()):
-                    if b != node:  # rows with one b usually follow each other
-                        node, query = b, _sets(part.column("other").slice(i, 1), levels.value)[0]
-                    keep.append(reaches_overlap(query, sets[first[i] : first[i + 1]]))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    links = []
-    for turn in range(_COMPARING_ROUNDS):
-        sides = pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(_COMPARING_ROUNDS)) == turn)
-        sides = sides.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text")), "a")
-        sides = sides.join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
-        links.append(stored(sides.mapInArrow(check, "a long, b long"), "links"))
-    return reduce(DataFrame.union, links)
+            sides = (batch.column(c) for c in ("of_a", "of_b"))
+            keep = [reaches_overlap(*(np.frombuffer(x.as_py(), np.uint64) for x in pair)) for pair in zip(*sides, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    sides = pairs.join(wanted.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+    sides = sides.join(wanted.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+    return stored(sides.mapInArrow(check, "a long, b long"), "links")
+
+
+def _between_components(listed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` on one inverted list whose nodes lie in different components."""
+    named = listed.select("node", "key", "size").join(groups, "node", "left")
+    named = named.select("node", "key", "size", F.coalesce("component", "node").alias("component"))
+    mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    named = named.join(mixed.filter("low < high").select("key"), "key")
+    other = named.select(F.col("node").alias("b"), "key", F.col("size").alias("size_b"), F.col("component").alias("of_b"))
+    pairs = named.withColumnRenamed("node", "a").join(other, "key").filter("a > b and component != of_b")
+    return pairs.filter(_sizes_allow(F.col("size"), F.col("size_b"))).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,44 +236,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``doc`` is the id as an integer.  Links carry over: a component holds all
     documents reachable from one another.
     """
-    spark = docs.sparkSession
     docs = docs.select(order_key(F.col(doc_id)).alias("doc"), F.col(text).cast("string").alias("text"))
-    docs = docs.withColumn("text_hash", F.xxhash64("text"))
-    levels = spark.sparkContext.broadcast(frequency_levels(docs, "text"))
-
-    def describe(texts: pa.Array) -> dict[str, pa.Array]:
-        sets, first = _sets(texts, levels.value)
-        size = np.diff(first)
-        sums = np.append(np.uint64(0), np.cumsum(mix(sets)))
-        node = mix(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64)).view(np.int64)
-        owner = np.repeat(np.arange(len(size)), size)
-        rare = np.arange(len(sets)) - first[owner] < size[owner] // 4 + 1
-        return {
-            "n_shingles": pa.array(size, pa.int64()),
-            "node": pa.array(node),
-            "signature": pa.array([signature(sets[a:b]) for a, b in zip(first[:-1], first[1:])], pa.binary()),
-            "keys": ragged(sets[rare].view(np.int64), np.bincount(owner[rare], minlength=len(size)), pa.int64()),
-        }
-
-    described = with_computed(docs, "text", describe, "n_shingles long, node long, signature binary, keys array<long>")
-    described = described.select("row.doc", "row.text_hash", "n_shingles", "node", "signature", "keys")
-    members = stored(described, "shingle-sets")
-    keys = members.select(F.col("node").alias("doc"), F.explode("keys").alias("key"))
-    parts = (keys.filter(F.pmod("key", F.lit(_LISTING_ROUNDS)) == turn) for turn in range(_LISTING_ROUNDS))
-    listed = reduce(DataFrame.union, [stored(shared_keys(part), "shared-shingles") for part in parts])
-
-    place = F.min(F.struct("doc", "text_hash", "signature"))
-    nodes = members.filter("n_shingles > 0").groupBy("node").agg(place.alias("place"), F.min("n_shingles").alias("size"))
-    nodes = stored(nodes.select("node", "place.*", "size"), "nodes")
-
-    to_first = listed.filter("doc > first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
-    to_first = stored(_possible(to_first, nodes), "pairs")
-    links = _verified(to_first, nodes, docs, levels)
-    groups = connected_components(links)
-    apart = _between_components(listed, groups).join(to_first, ["a", "b"], "left_anti")
-    links = links.union(_verified(stored(_possible(apart, nodes), "pairs"), nodes, docs, levels))
+    members = stored(docs.mapInArrow(_describe, "doc long, n_shingles long, node long, shingles binary"), "shingle-sets")
+    sets = members.filter("n_shingles > 0")
+    listed = stored(_rare_lists(sets), "inverted-lists")
+
+    near_hub = listed.filter((F.col("node") != F.col("hub.node")) & _sizes_allow(F.col("size"), F.col("hub.size")))
+    near_hub = near_hub.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
+    near_hub = stored(near_hub.distinct(), "pairs")
+    links = _verified(near_hub, sets)
+    apart = _between_components(listed, connected_components(links)).join(near_hub, ["a", "b"], "left_anti")
+    links = links.union(_verified(stored(apart, "pairs"), sets))
     groups = connected_components(links)
 
+    nodes = sets.groupBy("node").agg(F.min("doc").alias("doc"))
     named = nodes.join(groups, "node", "left").select("node", "doc", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("doc").alias("least"))
     named = named.join(least, "component").select("node", "least")
@@ -214,29 +257,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return out.select("doc", "n_shingles", F.coalesce("least", "doc").alias("component"))
 
 
-def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs whose sizes and signatures leave room for a link."""
-    side_a, side_b = (
-        nodes.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("signature").alias(f"signature_{c}"))
-        for c in "ab"
-    )
-    alike = 4 * F.least("size_a", "size_b") >= 3 * F.greatest("size_a", "size_b")
-    found = pairs.join(side_a, "a").join(side_b, "b").filter(alike)
-    allowed = _signatures_allow("signature_a", "signature_b", F.col("size_a") + F.col("size_b"))
-    return found.filter(allowed).select("a", "b")
-
-
-def _between_components(listed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` on one inverted list whose nodes lie in different components."""
-    named = listed.select(F.col("doc").alias("node"), "key").join(groups, "node", "left")
-    named = named.select("node", "key", F.coalesce("component", "node").alias("component"))
-    mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    named = named.join(mixed.filter("low < high").select("key"), "key")
-    other = named.select(F.col("node").alias("b"), "key", F.col("component").alias("of_b"))
-    pairs = named.withColumnRenamed("node", "a").join(other, "key").filter("a > b and component != of_b")
-    return pairs.select("a", "b").distinct()
-
-
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near-duplicates, and of each group the one with the least id."""
     groups = near_duplicates(docs, doc_id, text)

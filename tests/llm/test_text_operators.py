@@ -139,17 +139,34 @@ def test_near_duplicates_match_all_pairs(docs):
     assert found == {i: (len(s), least[i]) for i, s in sets.items()}
 
 
-def test_signatures_never_overstate_the_difference():
-    draw = np.random.default_rng(5)
-    for size in (1, 3, 64, 65, 900, 5000):
-        both = draw.integers(0, 1 << 64, size, np.uint64)
-        for extra in (0, 1, size // 7, 3 * size):
-            other = np.concatenate([both[extra // 2 :], draw.integers(0, 1 << 64, extra, np.uint64)])
-            differing = len(np.setxor1d(both, other))
-            found = shingle_join.differing_bits(shingle_join.signature(both), shingle_join.signature(other))
-            assert found <= differing and found % 2 == differing % 2
-    unrelated = [shingle_join.signature(draw.integers(0, 1 << 64, 5000, np.uint64)) for _ in range(2)]
-    assert 7 * shingle_join.differing_bits(*unrelated) > 10_000
+def test_a_large_group_of_edited_copies_is_one_component(spark):
+    # Made-up texts: an original, copies with one to three other words, and unrelated texts with one common passage.
+    draw = random.Random(21)
+    words = [f"w{i}" for i in range(5000)]
+    original, passage = draw.choices(words, k=120), draw.choices(words, k=30)
+    texts = []
+    for i in range(400):
+        copy = original.copy()
+        for at in draw.sample(range(120), i % 4):
+            copy[at] = f"new{i}"
+        texts += [copy, draw.choices(words, k=90) + passage]
+    draw.shuffle(texts)
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    least = list(range(len(texts)))
+
+    def root(i: int) -> int:
+        while least[i] != i:
+            i = least[i]
+        return i
+
+    for a in range(len(texts)):
+        for b in range(a):
+            if root(a) != root(b) and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+                low, high = sorted((root(a), root(b)))
+                least[high] = low
+    rows = spark.createDataFrame([(i, " ".join(t), "x", None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc: r.component for r in shingle_join.near_duplicates(rows).collect()}
+    assert found == {i: root(i) for i in range(len(texts))}
 
 
 def test_benchmark_matches_are_maximal_and_located(spark):
