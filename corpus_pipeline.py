@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliocrop.llm import language, packing, repeated_lines, shingle_join, suffix_overlap
+from heliocrop.llm.exact_index import WHITE_SPACE
 from heliocrop.llm.jobs import PACKING_TOKENIZER
 from heliocrop.session import work_path
 from heliocrop.sources.tables import read_table
@@ -23,9 +24,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deletes runs of lines that stood earlier in the corpus."""
-    found = repeated_lines.remove_repeated_lines(docs).select("row.*", "kept")
-    return found.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).drop("kept")
+    """Deletes runs of lines that stood earlier in the corpus, and documents of which nothing is left."""
+    found = repeated_lines.remove_repeated_lines(docs).filter(F.btrim("kept", F.lit(WHITE_SPACE)) != "")
+    row = F.col("row").withField("text", F.col("kept")).withField("n_chars", F.length("kept").cast("long"))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
