@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliocrop.llm.components import connected_components
-from heliocrop.llm.frames import order_key, stored, text_slices
+from heliocrop.llm.frames import order_key, stored, stored_meanwhile, text_slices
 from heliocrop.llm.words import SPACED_LOWER, hash_words, mix, window_hashes, windows_within
 
 SHINGLE_WORDS = 5
@@ -230,6 +230,17 @@ def _between_components(listed: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.filter(_sizes_allow(F.col("size"), F.col("size_b"))).select("a", "b").distinct()
 
 
+def _links(sets: DataFrame) -> DataFrame:
+    """Linked pairs ``a`` > ``b`` of nodes, enough to join every component; all are stored."""
+    listed = stored(_rare_lists(sets), "inverted-lists")
+    near_hub = listed.filter((F.col("node") != F.col("hub.node")) & _sizes_allow(F.col("size"), F.col("hub.size")))
+    near_hub = near_hub.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
+    near_hub = stored(near_hub.distinct(), "pairs")
+    links = _verified(near_hub, sets)
+    apart = _between_components(listed, connected_components(links)).join(near_hub, ["a", "b"], "left_anti")
+    return links.union(_verified(stored(apart, "pairs"), sets))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's ``doc``, ``n_shingles`` and ``component``, the least ``doc`` it is linked with.
 
@@ -237,19 +248,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     documents reachable from one another.
     """
     docs = docs.select(order_key(F.col(doc_id)).alias("doc"), F.col(text).cast("string").alias("text"))
-    members = stored(docs.mapInArrow(_describe, "doc long, n_shingles long, node long, shingles binary"), "shingle-sets")
-    sets = members.filter("n_shingles > 0")
-    listed = stored(_rare_lists(sets), "inverted-lists")
-
-    near_hub = listed.filter((F.col("node") != F.col("hub.node")) & _sizes_allow(F.col("size"), F.col("hub.size")))
-    near_hub = near_hub.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
-    near_hub = stored(near_hub.distinct(), "pairs")
-    links = _verified(near_hub, sets)
-    apart = _between_components(listed, connected_components(links)).join(near_hub, ["a", "b"], "left_anti")
-    links = links.union(_verified(stored(apart, "pairs"), sets))
+    described = docs.mapInArrow(_describe, "doc long, n_shingles long, node long, shingles binary")
+    with stored_meanwhile(described, "shingle-sets") as sets:
+        members = stored(sets.select("doc", "n_shingles", "node"), "shingle-counts")
+        links = _links(sets.filter("n_shingles > 0"))
     groups = connected_components(links)
 
-    nodes = sets.groupBy("node").agg(F.min("doc").alias("doc"))
+    nodes = members.filter("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("doc"))
     named = nodes.join(groups, "node", "left").select("node", "doc", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("doc").alias("least"))
     named = named.join(least, "component").select("node", "least")
