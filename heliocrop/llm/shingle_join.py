@@ -8,6 +8,9 @@ T-occurrence search over inverted lists, split as in DivideSkip:
   rarest quarter (plus one) of each, so only those lists are merged.  Shingles of a
   single set are counted first and need no list: a document with a quarter of them
   has no near-duplicate, whatever passages it shares with others.
+* Linked sets differ in at most a seventh of their sizes together.  All that is rarer
+  than their rarest common shingle is such a difference, so on that shingle's list the
+  places of both are early enough.  Two late ones are never paired.
 * The long lists are never merged.  A candidate is settled by probing its set for
   the other's shingles by binary search.
 
@@ -165,7 +168,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rare_lists(sets: DataFrame) -> DataFrame:
-    """Inverted lists of the shingles that are among the rarest quarter of a node's, each with its hub."""
+    """Inverted lists of the shingles that are among the rarest quarter of a node's, each with its hub.
+
+    ``late`` is seven times the node's rarer shingles, less its size: see ``_places_allow``.
+    """
     frequent = sets.sparkSession.sparkContext.broadcast(frequent_cells(sets))
     counted = []
     for turn in range(_LISTING_ROUNDS):
@@ -182,15 +188,21 @@ def _rare_lists(sets: DataFrame) -> DataFrame:
     )
     rare = ranked.filter(F.col("place") >= F.col("size") - F.floor(F.col("size") / 4))
     own = (1 - F.col("shared") / F.col("size")).alias("own")
-    rare = stored(rare.select("key", "node", "size", own), "rare-shingles")
-    hubs = rare.groupBy("key").agg(F.min(F.struct("own", "node", "size")).alias("hub"), F.count("*").alias("n"))
-    return rare.join(hubs.filter("n > 1").select("key", "hub"), "key").select("key", "node", "size", "hub")
+    late = (6 * F.col("size") - 7 * F.col("place")).alias("late")
+    rare = stored(rare.select("key", "node", "size", late, own), "rare-shingles")
+    hubs = rare.groupBy("key").agg(F.min(F.struct("own", "node", "size", "late")).alias("hub"), F.count("*").alias("n"))
+    return rare.join(hubs.filter("n > 1").select("key", "hub"), "key").select("key", "node", "size", "late", "hub")
 
 
 def _sizes_allow(a: Column, b: Column) -> Column:
     return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
 
 
+def _places_allow(a: Column, b: Column) -> Column:
+    """Whether this can be the rarest common shingle of two linked sets, by how late it is in each."""
+    return a + b <= 0
+
+
 def reaches_overlap(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sorted sets share three quarters of their union; the smaller one's shingles are probed for."""
     a, b = sorted((a, b), key=len)
@@ -220,20 +232,23 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _between_components(listed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` on one inverted list whose nodes lie in different components."""
-    named = listed.select("node", "key", "size").join(groups, "node", "left")
-    named = named.select("node", "key", "size", F.coalesce("component", "node").alias("component"))
+    """Pairs ``a`` > ``b`` on one inverted list whose nodes lie in different components and may link."""
+    named = listed.select("node", "key", "size", "late").join(groups, "node", "left")
+    named = named.select("node", "key", "size", "late", F.coalesce("component", "node").alias("component"))
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     named = named.join(mixed.filter("low < high").select("key"), "key")
-    other = named.select(F.col("node").alias("b"), "key", F.col("size").alias("size_b"), F.col("component").alias("of_b"))
-    pairs = named.withColumnRenamed("node", "a").join(other, "key").filter("a > b and component != of_b")
-    return pairs.filter(_sizes_allow(F.col("size"), F.col("size_b"))).select("a", "b").distinct()
+    # One of two that may link is early, so the late ones of a list are joined with its early ones only.
+    early = named.filter("late <= 0").select("key", *(F.col(c).alias(f"early_{c}") for c in ("node", "size", "late", "component")))
+    pairs = early.join(named, "key").filter("early_component != component and (late > 0 or early_node > node)")
+    pairs = pairs.filter(_places_allow(F.col("early_late"), F.col("late")) & _sizes_allow(F.col("early_size"), F.col("size")))
+    return pairs.select(F.greatest("early_node", "node").alias("a"), F.least("early_node", "node").alias("b")).distinct()
 
 
 def _links(sets: DataFrame) -> DataFrame:
     """Linked pairs ``a`` > ``b`` of nodes, enough to join every component; all are stored."""
     listed = stored(_rare_lists(sets), "inverted-lists")
-    near_hub = listed.filter((F.col("node") != F.col("hub.node")) & _sizes_allow(F.col("size"), F.col("hub.size")))
+    may_link = _places_allow(F.col("late"), F.col("hub.late")) & _sizes_allow(F.col("size"), F.col("hub.size"))
+    near_hub = listed.filter((F.col("node") != F.col("hub.node")) & may_link)
     near_hub = near_hub.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
     near_hub = stored(near_hub.distinct(), "pairs")
     links = _verified(near_hub, sets)
