@@ -17,7 +17,8 @@ T-occurrence search over inverted lists, split as in DivideSkip:
 Equal sets are one node.  On each list, the node with the fewest shingles of its own
 is the hub, as the original among edited copies is.  All others are compared with it
 first, which joins most groups of copies without trying their pairs; only pairs that
-still lie in different components are tried afterwards, all of them.
+still lie in different components are tried afterwards, all of them.  Bitmaps of the
+sets settle most of these inside the join: no two differ in more bits than shingles.
 
 Words lie between ASCII white space, compared with A-Z as a-z.  A text of fewer
 than five words is one shingle; null and blank texts have none and link to
@@ -48,6 +49,8 @@ CELLS = 1 << _CELL_BITS
 _LISTING_ROUNDS = 4
 #: Bytes of shingle sets that are dealt out to the lists at a time.
 _SLICE_BYTES = 1_000_000
+#: A set's bitmap: per bit, whether an odd number of its shingles fall on it.
+_BITMAP = [f"bits{i}" for i in range(8)]
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -231,16 +234,38 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(sides.mapInArrow(check, "a long, b long"), "links")
 
 
-def _between_components(listed: DataFrame, groups: DataFrame) -> DataFrame:
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """Each node's bitmap, in as many 64-bit columns as ``_BITMAP`` names."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, count in text_slices(batch.column("shingles"), _SLICE_BYTES):
+                part = batch.slice(at, count)
+                found = part.column("shingles").to_pylist()
+                shingles = np.frombuffer(b"".join(found), np.uint64)
+                column = np.repeat(np.arange(count), [len(x) // 8 for x in found])
+                column += (shingles >> np.uint64(6)).astype(np.int64) % len(_BITMAP) * count
+                bits = np.zeros(len(_BITMAP) * count, np.uint64)
+                np.bitwise_xor.at(bits, column, np.uint64(1) << (shingles & np.uint64(63)))
+                columns = [pa.array(c) for c in bits.view(np.int64).reshape(-1, count)]
+                yield pa.RecordBatch.from_arrays([part.column("node"), *columns], ["node", *_BITMAP])
+
+    schema = ", ".join(f"{c} long" for c in ("node", *_BITMAP))
+    return sets.select("node", "shingles").mapInArrow(rows, schema).dropDuplicates(["node"])
+
+
+def _between_components(listed: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``a`` > ``b`` on one inverted list whose nodes lie in different components and may link."""
     named = listed.select("node", "key", "size", "late").join(groups, "node", "left")
     named = named.select("node", "key", "size", "late", F.coalesce("component", "node").alias("component"))
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    named = named.join(mixed.filter("low < high").select("key"), "key")
+    named = named.join(mixed.filter("low < high").select("key"), "key").join(_bitmaps(sets), "node")
     # One of two that may link is early, so the late ones of a list are joined with its early ones only.
-    early = named.filter("late <= 0").select("key", *(F.col(c).alias(f"early_{c}") for c in ("node", "size", "late", "component")))
+    early = named.filter("late <= 0").select("key", *(F.col(c).alias(f"early_{c}") for c in named.columns if c != "key"))
     pairs = early.join(named, "key").filter("early_component != component and (late > 0 or early_node > node)")
     pairs = pairs.filter(_places_allow(F.col("early_late"), F.col("late")) & _sizes_allow(F.col("early_size"), F.col("size")))
+    differing = reduce(Column.__add__, (F.bit_count(F.col(f"early_{c}").bitwiseXOR(F.col(c))) for c in _BITMAP))
+    pairs = pairs.filter(7 * differing <= F.col("early_size") + F.col("size"))
     return pairs.select(F.greatest("early_node", "node").alias("a"), F.least("early_node", "node").alias("b")).distinct()
 
 
@@ -252,7 +277,7 @@ def _links(sets: DataFrame) -> DataFrame:
     near_hub = near_hub.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
     near_hub = stored(near_hub.distinct(), "pairs")
     links = _verified(near_hub, sets)
-    apart = _between_components(listed, connected_components(links)).join(near_hub, ["a", "b"], "left_anti")
+    apart = _between_components(listed, connected_components(links), sets).join(near_hub, ["a", "b"], "left_anti")
     return links.union(_verified(stored(apart, "pairs"), sets))
 
 
