@@ -32,7 +32,7 @@ _LOOKAHEAD = 3
 class TokenCounts(dict):
     """Tokens of each pre-token, encoded when first seen; forgotten beyond ``most_known``."""
 
-    def __init__(self, ranks_file: str, most_known: int = 1_000_000):
+    def __init__(self, ranks_file: str, most_known: int = 100_000):
         self._encoding = load_encoding(ranks_file)
         self._most_known = most_known
 
@@ -62,6 +62,16 @@ class TokenTree:
             leaves //= 2
         return cls(sums)
 
+    @classmethod
+    def load(cls, stored: bytes) -> TokenTree:
+        """The tree of which ``dump`` made these bytes."""
+        return cls(np.frombuffer(stored, f"<u{stored[0]}", offset=1).reshape(-1, 2).astype(np.int32))
+
+    def dump(self) -> bytes:
+        """The sums in as few bytes each as the largest needs, after a byte that tells how many."""
+        kind = np.min_scalar_type(self.sums.max())
+        return bytes([kind.itemsize]) + self.sums.astype(kind.newbyteorder("<")).tobytes()
+
     @property
     def tokens(self) -> int:
         return int(self.sums[1, 1])
@@ -119,18 +129,26 @@ def build_trees(docs: DataFrame, text: str, ranks_file: str) -> DataFrame:
     """Each document as struct ``row`` with its ``tree``, to be stored beside it. Null counts as empty."""
 
     def compute(counts: TokenCounts, texts: pa.Array) -> dict[str, pa.Array]:
-        trees = (TokenTree.build(text, counts).sums.tobytes() for text in texts.to_pylist())
+        trees = (TokenTree.build(text, counts).dump() for text in texts.to_pylist())
         return {"tree": pa.array(trees, pa.binary())}
 
     return with_computed(docs, text, compute, "tree binary", start=partial(TokenCounts, ranks_file))
 
 
+def _in_order(edits: list[dict | None] | None) -> list[tuple[int, int, int, str]]:
+    """Start, end, number and new text of the edits that have a place, as they follow in the text."""
+    placed = ((n, e) for n, e in enumerate(edits or ()) if e and e["start"] is not None and e["end"] is not None)
+    return sorted((e["start"], e["end"], n, e["new"] or "") for n, e in placed)
+
+
 def apply_edits(trees: DataFrame, text: list[str], edits: Column, ranks_file: str) -> DataFrame:
     """Applies each row's edits to its text and ``tree``.
 
     ``edits`` is an array of (``start``, ``end``, ``new``) in characters of the
-    text as it was; the last in the text is applied first.  Ranges are cut to
-    the text, and a null array or replacement counts as empty.  Returns ``row``
+    text as it was.  Ranges are cut to the text, and one that reaches into the
+    next edit's ends where that starts; edits at one place keep their order.  A null
+    array or replacement counts as empty, and an edit without start or end as none.
+    Returns ``row``
     with ``edited``, the new ``tree``, token counts before and after, and the
     characters that were encoded.
     """
@@ -138,14 +156,13 @@ def apply_edits(trees: DataFrame, text: list[str], edits: Column, ranks_file: st
     def compute(counts: TokenCounts, texts: pa.Array, trees: pa.Array, edits: pa.Array) -> dict[str, pa.Array]:
         out = []
         for text, sums, changes in zip(texts.to_pylist(), trees.to_pylist(), edits.to_pylist(), strict=True):
-            tree, encoded = TokenTree(np.frombuffer(sums, np.int32).reshape(-1, 2).copy()), 0
+            tree, encoded, limit = TokenTree.load(sums), 0, len(text)
             before = tree.tokens
-            for c in sorted(changes or (), key=lambda c: (c["start"], c["end"]), reverse=True):
-                start = min(max(c["start"], 0), len(text))
-                end = min(max(c["end"], start), len(text))
-                text, size = tree.edit(text, start, end, c["new"] or "", counts)
-                encoded += size
-            out.append((text, tree.sums.tobytes(), before, tree.tokens, encoded))
+            for start, end, _, new in reversed(_in_order(changes)):  # from the end, so that earlier places stay valid
+                start = min(max(start, 0), limit)
+                text, size = tree.edit(text, start, min(max(end, start), limit), new, counts)
+                encoded, limit = encoded + size, start
+            out.append((text, tree.dump(), before, tree.tokens, encoded))
         kinds = (pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
         columns = list(zip(*out, strict=True)) or [()] * len(kinds)
         names = ("edited", "tree", "tokens_before", "tokens_after", "chars_encoded")

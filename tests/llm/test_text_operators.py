@@ -251,6 +251,33 @@ def test_token_counts_follow_edits():
             assert tree.tokens == len(whole(text))
 
 
+def test_edits_of_a_table_with_odd_places(spark):
+    # Made-up edits: in any order, overlapping, without a place, outside the text.
+    text = "It's one text, and it's short."
+    cases = [
+        (text, [(5, 8, "two"), (0, 4, "That is")], "That is two text, and it's short."),
+        (text, [(0, 8, "A"), (5, 14, "B")], "AB and it's short."),
+        (text, [(4, 4, " 1"), (4, 4, " 2")], "It's 1 2 one text, and it's short."),
+        (text, [(None, 3, "x"), (3, None, "x"), None, (2, 4, None)], "It one text, and it's short."),
+        (text, [(-5, 4, "Is"), (25, 900, "!")], "Is one text, and it's s!"),
+        (text, None, text),
+        (None, [(0, 9, "new text")], "new text"),
+        ("long text " * 9000, [(0, 0, "a "), (90_000, 90_000, "end")], "a " + "long text " * 9000 + "end"),
+    ]
+    schema = "text string, edits array<struct<start: int, end: int, new: string>>, expected string, tree string"
+    rows = spark.createDataFrame([(*c, "x") for c in cases], schema)
+    ranks = "byte_bpe_50k.tiktoken"
+    whole = chat_tree.load_encoding(ranks).encode_ordinary
+    trees = token_trees.build_trees(rows, "text", ranks)
+    found = token_trees.apply_edits(trees, ["row", "text"], trees["row.edits"], ranks).collect()
+    for r in found:
+        assert r.edited == r.row.row.expected
+        assert (r.tokens_before, r.tokens_after) == (len(whole(r.row.row.text or "")), len(whole(r.edited)))
+        assert token_trees.TokenTree.load(r.tree).tokens == r.tokens_after
+    assert len(found) == len(cases)
+    assert token_trees.apply_edits(trees.limit(0), ["row", "text"], trees["row.edits"], ranks).count() == 0
+
+
 @pytest.mark.parametrize("size", [0, 1, 4096, 4097, 50_000])
 def test_chunked_framing_round_trip(size):
     assert warc.unchunked(warc.chunked(b"x" * size)) == b"x" * size
