@@ -3,32 +3,28 @@
 Batch merges use a ``row_number() = 1`` window, for which Spark applies a
 partial group limit before the shuffle: a site that is re-ingested by every
 load run sends at most one version of each hour per map task.  Streaming
-merges, where windows are not available, use ``min_by`` aggregates.
+aggregations, where windows are not available, use ``min`` over a row struct.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliocrop.functions import parse_day, parse_hour
 
 
-def latest_by_key(
-    df: DataFrame, keys: Sequence[str], order: str = "loaded_at", keep: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per key: the one with the largest ``order``.
+def _one_by_key(df: DataFrame, keys: Sequence[str], order: str, best: Column, keep: Sequence[str] | None) -> DataFrame:
+    """One row per key, the first by ``best``.
 
-    A ``row_number() = 1`` window: Spark inserts a partial group limit before
-    the shuffle, so each map task sends at most one version per key.  Rows
-    that tie on ``order`` are ordered by their other columns, so reruns pick
+    Rows that tie on ``order`` are ordered by their other columns, so reruns pick
     the same row; those comparisons only run on ties.
     """
     cols = [c for c in (keep or df.columns) if c not in keys]
     rest = [F.col(c).asc_nulls_first() for c in cols if c != order]
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last(), *rest)
+    w = Window.partitionBy(*keys).orderBy(best, *rest)
     return (
         df.select(*keys, *cols)
         .withColumn("_pick", F.row_number().over(w))
@@ -37,6 +33,28 @@ def latest_by_key(
     )
 
 
+def latest_by_key(
+    df: DataFrame, keys: Sequence[str], order: str = "loaded_at", keep: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per key: the one with the largest ``order``.
+
+    A ``row_number() = 1`` window: Spark inserts a partial group limit before
+    the shuffle, so each map task sends at most one version per key.
+    """
+    return _one_by_key(df, keys, order, F.col(order).desc_nulls_last(), keep)
+
+
+def first_by_key(
+    df: DataFrame, keys: Sequence[str], order: str = "loaded_at", keep: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per key: the one with the smallest ``order``, the row that ``earliest_by_key`` picks.
+
+    For newly arrived rows, which seldom repeat a key: they are dealt out first, so
+    that they are sorted once.
+    """
+    return _one_by_key(df.repartition(*keys), keys, order, F.col(order).asc_nulls_first(), keep)
+
+
 def earliest_by_key(
     df: DataFrame, keys: Sequence[str], order: str = "loaded_at", keep: Sequence[str] | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ the batch result over all rows that arrived.
 * ``start_daily_rollup``: the ten raw daily aggregates per site and date,
   kept current in update mode; late rows are never dropped.
 * ``start_first_arrival``: the first arrival of each site and valid hour;
-  state never expires, so a repeat weeks later is still dropped.
+  known hours never expire, so a repeat weeks later is still dropped.
 * ``start_monthly_totals``: daily state as above; each micro-batch then
   recomputes only the months its changed days belong to.
 * ``start_watermarked_daily``: the daily rollup finalised per site-day once
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from heliocrop.functions import parse_hour, wall_clock_as_utc
-from heliocrop.operators import merge, rollups
+from heliocrop.operators import rollups
 from heliocrop.schemas import STAGING_HOURLY, TRANSFORM_MEASURES
 from heliocrop.streaming import changelog
 
@@ -43,6 +43,9 @@ MONTHLY = StructType(
 )
 
 
+HOUR = ("site_id", "time")
+
+
 def start_daily_rollup(
     staged: DataFrame,
     output: str,
@@ -66,17 +69,15 @@ def start_first_arrival(
 ) -> StreamingQuery:
     """Streams the earliest-loaded row of each site and valid hour into a changelog.
 
-    The state per key is the winning row so far (``min_by`` on ``loaded_at``),
-    so the result does not depend on how rows are split into micro-batches.
+    An earlier-loaded row that comes in a later micro-batch replaces the one before.
+    Of rows loaded at one instant, the one of the first batch stays.
     """
     valid = staged.filter(parse_hour("time").isNotNull())
-    first = merge.earliest_by_key(valid, ["site_id", "time"])
-    return changelog.start_update_stream(first, output, checkpoint, trigger)
+    return changelog.start_first_rows(valid, HOUR, "loaded_at", output, checkpoint, trigger)
 
 
 def read_first_arrival(spark: SparkSession, output: str) -> DataFrame:
-    rows = changelog.read_changelog(spark, output, STAGING_HOURLY)
-    return changelog.current_rows(rows, ["site_id", "time"]).select(*STAGING_HOURLY.fieldNames())
+    return changelog.read_first_rows(spark, output, STAGING_HOURLY, HOUR)
 
 
 MONTH_KEY = "month_key"

@@ -74,6 +74,23 @@ def test_first_arrival_keeps_earliest_load(spark):
     assert (1, "junk") not in got and len(got) == 5
 
 
+def test_first_arrival_writes_each_hour_once(spark):
+    root = run_in_stages(
+        spark, lambda s, ck, root: staging_streams.start_first_arrival(s, f"{root}/out", ck)
+    )
+    log = changelog.read_changelog(spark, f"{root}/out", STAGING_HOURLY)
+    assert log.count() == log.select("site_id", "time").distinct().count() == 5
+
+
+def test_first_arrival_is_replaced_by_an_earlier_load(spark):
+    root = run_in_stages(
+        spark, lambda s, ck, root: staging_streams.start_first_arrival(s, f"{root}/out", ck), ARRIVALS[::-1]
+    )
+    got = {(r["site_id"], r["time"]): r for r in staging_streams.read_first_arrival(spark, f"{root}/out").collect()}
+    assert got[(1, "2017-01-01T00:00")]["temperature_2m"] == 10.0
+    assert len(got) == 5
+
+
 def test_monthly_totals_follow_late_hours(spark):
     root = run_in_stages(
         spark,
