@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from heliocrop.operators import versions
+from heliocrop.operators import payloads, versions
 from heliocrop.plans import hour_archive, ingest
 from heliocrop.plans import weather_tables as wt
 from heliocrop.schemas import HOURLY_MEASURES
@@ -115,6 +115,12 @@ def _by_hour(rows):
     return found
 
 
+def test_hours_are_taken_out_of_stored_bodies_in_compiled_code(spark, log):
+    judged = ingest.judge_once(as_responses(spark, log[:2]))
+    plan = payloads.flatten_hourly(judged)._jdf.queryExecution().executedPlan().toString()
+    assert "posexplode" in plan and "lambda" not in plan
+
+
 def test_corrections_compare_each_fetch_with_the_last(spark, log):
     expected = defaultdict(lambda: [0, 0, 0])
     for (_, time), rows in fetched(log).items():
