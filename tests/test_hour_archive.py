@@ -121,6 +121,15 @@ def test_hours_are_taken_out_of_stored_bodies_in_compiled_code(spark, log):
     assert "posexplode" in plan and "lambda" not in plan
 
 
+def test_archiving_deals_bodies_out_by_their_number(spark, log):
+    bodies = 2 * ingest.BODIES_PER_TASK + 1
+    many = [(i, i, *log[i % len(log)][2:]) for i in range(bodies)]
+    judged = ingest.judge_once(as_responses(spark, many)).coalesce(1)
+    for section, rows in (("hourly", 12 * bodies), ("daily", bodies)):
+        found = ingest.upserted_rows(judged, section)
+        assert found.rdd.getNumPartitions() == 3 and found.count() == rows
+
+
 def test_corrections_compare_each_fetch_with_the_last(spark, log):
     expected = defaultdict(lambda: [0, 0, 0])
     for (_, time), rows in fetched(log).items():
