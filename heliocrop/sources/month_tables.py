@@ -51,11 +51,13 @@ def merge_rows(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[
 
     ``time`` starts with the year and month and is not null.  The merged months are
     stored in the work folder before they replace the old ones, so an interrupted
-    replacement can be repeated from there.
+    replacement can be repeated from there.  Months that the table doesn't have yet need
+    no merging: the new rows are already one per key.
     """
     new = stored(first_rows(rows.withColumn(MONTH, F.substring(time, 1, 7)), keys, order), "new-rows")
     months = sorted(r[MONTH] for r in new.select(MONTH).distinct().collect())
     if months:
         old = read_rows(rows.sparkSession, path, new.schema, months)
-        replace_months(stored(first_rows(old.unionByName(new), keys, order), "merged-months"), path)
+        merged = new if old.isEmpty() else stored(first_rows(old.unionByName(new), keys, order), "merged-months")
+        replace_months(merged, path)
     return months

@@ -121,6 +121,17 @@ def test_hours_are_taken_out_of_stored_bodies_in_compiled_code(spark, log):
     assert "posexplode" in plan and "lambda" not in plan
 
 
+def test_rows_of_new_months_are_stored_once(spark, tmp_path, monkeypatch):
+    names, stored = [], month_tables.stored
+    monkeypatch.setattr(month_tables, "stored", lambda df, name: names.append(name) or stored(df, name))
+    for at, time in ((1, "2017-01-30"), (2, "2017-02-01"), (3, "2017-01-30")):
+        rows = spark.createDataFrame([(time, at), (time, 0)], "time string, at int")
+        month_tables.merge_rows(rows, str(tmp_path / "table"), ["time"], ["at"])
+    assert names == ["new-rows", "new-rows", "new-rows", "merged-months"]
+    found = month_tables.read_rows(spark, str(tmp_path / "table"), rows.schema).collect()
+    assert {(r["time"], r["at"]) for r in found} == {("2017-01-30", 3), ("2017-02-01", 2)} and len(found) == 2
+
+
 def test_archiving_deals_bodies_out_by_their_number(spark, log):
     bodies = 2 * ingest.BODIES_PER_TASK + 1
     many = [(i, i, *log[i % len(log)][2:]) for i in range(bodies)]
