@@ -51,6 +51,8 @@ _LISTING_ROUNDS = 4
 _SLICE_BYTES = 1_000_000
 #: A set's bitmap: per bit, whether an odd number of its shingles fall on it.
 _BITMAP = [f"bits{i}" for i in range(8)]
+#: Of a node's rarer shingles, how many are looked at to see whether a pair was met on another list.
+_RARER = 8
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -254,19 +256,27 @@ def _bitmaps(sets: DataFrame) -> DataFrame:
     return sets.select("node", "shingles").mapInArrow(rows, schema).dropDuplicates(["node"])
 
 
-def _between_components(listed: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` on one inverted list whose nodes lie in different components and may link."""
+def _pairs_between_components(listed: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` on one inverted list whose nodes lie in different components and may link.
+
+    Long copies share hundreds of lists.  A pair is left out on a list if both nodes
+    have one of their next rarer shingles in common: it is found on that one's list,
+    where both stand earlier.
+    """
     named = listed.select("node", "key", "size", "late").join(groups, "node", "left")
     named = named.select("node", "key", "size", "late", F.coalesce("component", "node").alias("component"))
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    named = named.join(mixed.filter("low < high").select("key"), "key").join(_bitmaps(sets), "node")
+    named = named.join(mixed.filter("low < high").select("key"), "key")
+    rarer = Window.partitionBy("node").orderBy("late").rowsBetween(-_RARER, -1)
+    named = named.withColumn("rarer", F.collect_list("key").over(rarer)).join(_bitmaps(sets), "node")
     # One of two that may link is early, so the late ones of a list are joined with its early ones only.
     early = named.filter("late <= 0").select("key", *(F.col(c).alias(f"early_{c}") for c in named.columns if c != "key"))
     pairs = early.join(named, "key").filter("early_component != component and (late > 0 or early_node > node)")
     pairs = pairs.filter(_places_allow(F.col("early_late"), F.col("late")) & _sizes_allow(F.col("early_size"), F.col("size")))
     differing = reduce(Column.__add__, (F.bit_count(F.col(f"early_{c}").bitwiseXOR(F.col(c))) for c in _BITMAP))
     pairs = pairs.filter(7 * differing <= F.col("early_size") + F.col("size"))
-    return pairs.select(F.greatest("early_node", "node").alias("a"), F.least("early_node", "node").alias("b")).distinct()
+    pairs = pairs.filter(~F.arrays_overlap("early_rarer", "rarer"))
+    return pairs.select(F.greatest("early_node", "node").alias("a"), F.least("early_node", "node").alias("b"))
 
 
 def _links(sets: DataFrame) -> DataFrame:
@@ -277,7 +287,8 @@ def _links(sets: DataFrame) -> DataFrame:
     near_hub = near_hub.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
     near_hub = stored(near_hub.distinct(), "pairs")
     links = _verified(near_hub, sets)
-    apart = _between_components(listed, connected_components(links), sets).join(near_hub, ["a", "b"], "left_anti")
+    apart = _pairs_between_components(listed, connected_components(links), sets).distinct()
+    apart = apart.join(near_hub, ["a", "b"], "left_anti")
     return links.union(_verified(stored(apart, "pairs"), sets))
 
 

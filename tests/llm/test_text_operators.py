@@ -24,7 +24,7 @@ from heliocrop.llm import (
     token_trees,
     warc,
 )
-from heliocrop.llm.words import SPACED, hash_words, window_hashes
+from heliocrop.llm.words import SPACED, hash_words, mix, window_hashes
 
 SCHEMA = "doc_id long, text string, row string, kept string"
 BLANKS = "[\x20\x09-\x0d]"
@@ -325,3 +325,16 @@ def test_words_hash_alike_wherever_they_stand():
     words = hash_words(pa.array(["Ab  é\tab", "", "é"]), SPACED_LOWER)
     assert words.first.tolist() == [0, 3, 3, 4]
     assert words.hashes[0] == words.hashes[2] and words.hashes[1] == words.hashes[3]
+
+
+def test_long_sets_that_share_many_lists_are_paired_once(spark):
+    first, last, shared = (np.arange(at, at + n, dtype=np.uint64) for at, n in ((0, 400), (400, 400), (800, 1600)))
+    sets = {1: [first, shared], 2: [last, shared]}
+    # What the first two differ in is more frequent than what they share.
+    sets |= {i: [first, last, np.arange(i * 10_000, i * 10_000 + 900, dtype=np.uint64)] for i in (3, 4, 5)}
+    found = {node: np.sort(mix(np.concatenate(parts))) for node, parts in sets.items()}
+    rows = [(node, len(x), bytearray(x.tobytes())) for node, x in found.items()]
+    sets = spark.createDataFrame(rows, "node long, n_shingles long, shingles binary")
+    none = spark.createDataFrame([], "node long, component long")
+    pairs = shingle_join._pairs_between_components(shingle_join._rare_lists(sets), none, sets)
+    assert [tuple(r) for r in pairs.collect()] == [(2, 1)]
