@@ -17,6 +17,7 @@ from heliocrop.functions.timeparse import (
     observation_date,
     parse_day,
     parse_hour,
+    parse_hour_as_utc,
     wall_clock_as_utc,
     wall_clock_epoch_micros,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "observation_date",
     "parse_day",
     "parse_hour",
+    "parse_hour_as_utc",
     "radiation_efficiency",
     "safe_range",
     "total_solar_radiation",

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from heliocrop.functions import parse_hour, wall_clock_as_utc
+from heliocrop.functions import parse_hour, parse_hour_as_utc
 from heliocrop.operators import rollups
 from heliocrop.schemas import STAGING_HOURLY, TRANSFORM_MEASURES
 from heliocrop.streaming import changelog
@@ -136,7 +136,7 @@ MOST_AHEAD = "1 day"
 
 
 def _event_time():
-    return wall_clock_as_utc(parse_hour("time"))
+    return parse_hour_as_utc("time")
 
 
 def _in_future():

@@ -12,6 +12,7 @@ from heliocrop.functions import (
     heat_stress,
     parse_day,
     parse_hour,
+    parse_hour_as_utc,
     radiation_efficiency,
     safe_range,
     wall_clock_as_utc,
@@ -82,3 +83,17 @@ def test_indicator_edges(spark):
 def test_safe_range(spark):
     df = spark.createDataFrame([(1.0, 1.0), (None, None), (1.0, 4.0)], "lo double, hi double")
     assert [r[0] for r in df.select(safe_range(F.col("lo"), F.col("hi"))).collect()] == [1.0, 1.0, 3.0]
+
+
+def test_hours_parsed_as_utc_are_the_parsed_wall_clock_hours(spark):
+    times = ["2017-10-15T00:00", "2017-03-26T02:30", "2016-02-29T23:59", "0001-01-01T00:00", "9999-12-31T23:59", "0000-01-01T00:00"]
+    junk = ["2017-02-29T00:00", "2017-01-01T24:00", "2017-01-01T10:60", "2017-01-01 10:00", "2017-01-01T10:00\n", "", None]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        once, twice = F.unix_micros(parse_hour_as_utc("v")), F.unix_micros(wall_clock_as_utc(parse_hour("v")))
+        rows = one_column(spark, times + junk).select(once, twice).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [a for a, _ in rows] == [b for _, b in rows]
+    assert [a is None for a, _ in rows] == [False] * len(times) + [True] * len(junk)
