@@ -1,9 +1,9 @@
 """Merging the append-only staging tables into one current row per key.
 
-Batch merges use a ``row_number() = 1`` window, for which Spark applies a
-partial group limit before the shuffle: a site that is re-ingested by every
-load run sends at most one version of each hour per map task.  Streaming
-aggregations, where windows are not available, use ``min`` over a row struct.
+Batch merges use a ``row_number() = 1`` window over rows that were dealt out by
+key first, so that no task sorts all the wide rows of its part of the input.
+Streaming aggregations, where windows are not available, use ``min`` over a row
+struct.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from heliocrop.functions import parse_day, parse_hour
 
+#: Parts that staged rows are dealt out to.  Up to 200, Spark writes rows straight to one file per part;
+#: beyond that (``spark.shuffle.sort.bypassMergeThreshold``) each task first gathers its rows in memory.
+MERGE_PARTS = 200
+
 
 def _one_by_key(df: DataFrame, keys: Sequence[str], order: str, best: Column, keep: Sequence[str] | None) -> DataFrame:
     """One row per key, the first by ``best``.
@@ -38,10 +42,11 @@ def latest_by_key(
 ) -> DataFrame:
     """One row per key: the one with the largest ``order``.
 
-    A ``row_number() = 1`` window: Spark inserts a partial group limit before
-    the shuffle, so each map task sends at most one version per key.
+    Every version is sent to its key's part unsorted, and only there are rows
+    sorted: a task's memory follows the size of one part, not that of an input split.
     """
-    return _one_by_key(df, keys, order, F.col(order).desc_nulls_last(), keep)
+    dealt = df.repartition(MERGE_PARTS, *keys)
+    return _one_by_key(dealt, keys, order, F.col(order).desc_nulls_last(), keep)
 
 
 def first_by_key(

@@ -100,6 +100,14 @@ def test_upsert_prefers_latest_load_and_is_repeatable(spark):
     assert earliest["temperature_2m"] == 1.0
 
 
+def test_upsert_sorts_no_rows_before_they_are_dealt_out(spark, capsys):
+    """Otherwise a task sorts all the wide rows of its input split in memory."""
+    merge.upsert_staged_hours(staged(spark, [{"site_id": 1, "time": "2017-01-01T00:00"}])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Sort") < plan.index("Exchange")
+    assert "Sort" not in plan[plan.index("Exchange") :]
+
+
 def test_reconciliation_counts_a_repeated_archived_hour_once(spark):
     """Made-up rows: the archive holds one hour twice, as when clocks go back."""
     columns = "site_id long, time string, temperature_2m double"
