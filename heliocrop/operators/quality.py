@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliocrop.functions import observation_date, parse_hour, wall_clock_epoch_micros
+from heliocrop.operators.merge import MERGE_PARTS
 from heliocrop.schemas import HOURLY_MEASURES, HOURLY_UNIT_COLUMNS
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -217,7 +218,9 @@ def archive_staging_reconciliation(
     a value differ.
     """
     keys = ["site_id", "time"]
-    once = archived.filter(parse_hour("time").isNotNull()).groupBy(*keys).agg(F.max(F.struct(*measures)).alias("_row"))
+    # Dealt out first: the aggregate sorts its rows, and would sort whole input splits before the shuffle.
+    hours = archived.filter(parse_hour("time").isNotNull()).select(*keys, *measures).repartition(MERGE_PARTS, *keys)
+    once = hours.groupBy(*keys).agg(F.max(F.struct(*measures)).alias("_row"))
     a = once.select(*keys, *[F.col(f"_row.{m}").alias(f"_a_{m}") for m in measures], F.lit(True).alias("_in_a"))
     s = current.filter(parse_hour("time").isNotNull()).select(
         *keys, *[F.col(m).alias(f"_s_{m}") for m in measures], F.lit(True).alias("_in_s")

@@ -115,3 +115,10 @@ def test_reconciliation_counts_a_repeated_archived_hour_once(spark):
     current = spark.createDataFrame([(1, "2017-01-01T01:00", 2.0), (1, "2017-01-01T02:00", None)], columns)
     got = quality.archive_staging_reconciliation(archived, current, ["temperature_2m"]).collect()
     assert [tuple(r) for r in got] == [(1, "2017", 1, 2, 1, 0)]
+
+
+def test_reconciliation_sorts_no_rows_before_they_are_dealt_out(spark, capsys):
+    hours = spark.createDataFrame([(1, "2017-01-01T01:00", 1.0)], "site_id long, time string, temperature_2m double")
+    quality.archive_staging_reconciliation(hours, hours, ["temperature_2m"]).explain()
+    reads = [part for part in capsys.readouterr().out.split("Exchange") if "Scan" in part]
+    assert len(reads) == 2 and not any("Sort" in part[: part.index("Scan")] for part in reads)
