@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliocrop.llm.encoding import WordEncoder
+from heliocrop.llm.encoding import WordEncoder, shared_encoder
 from heliocrop.llm.frames import stored, with_computed
 
 SEQUENCE_TOKENS = 2048
@@ -107,12 +107,12 @@ def pieces(docs: DataFrame, text: str, tokenizer_file: str, capacity: int = SEQU
     """
 
     def start() -> WordEncoder:
-        return WordEncoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file))
+        return shared_encoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file))
 
     def compute(encoder: WordEncoder, texts: pa.Array) -> dict[str, pa.Array]:
         out = []
-        for text in texts.cast(pa.binary()):
-            ids = encoder.encode(text.as_py()) + END_OF_DOCUMENT.to_bytes(4, "little")
+        for ids in encoder.encode_all(texts):
+            ids += END_OF_DOCUMENT.to_bytes(4, "little")
             cuts = range(0, len(ids), 4 * capacity)
             parts = (ids[at : at + 4 * capacity] for at in cuts)
             out.append([(n, n * capacity, len(part) // 4, part) for n, part in enumerate(parts)])

@@ -204,6 +204,21 @@ def test_remembered_words_have_the_ids_of_whole_texts():
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids
 
 
+def test_words_met_again_are_encoded_once():
+    """Texts come in blocks; words of one block push out only those not met lately."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, whole, encoded = encoding.WordEncoder(path, most_known=8), Tokenizer.from_file(path), []
+    pieces = encoder._pieces
+    encoder._pieces = lambda words: pieces([encoded.append(w) or w for w in words])
+    for block in range(20):
+        texts = ["unused", f" Rain, {'x' * (block + 1)} {'y' * (block + 1)}\n", "", "rain RAIN 'tis"]
+        found = encoder.encode_all(pa.array(texts).slice(1))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+            whole.encode(text, add_special_tokens=False).ids for text in texts[1:]
+        ]
+    assert encoded.count("rain") == 1 and len(encoder.recent) + len(encoder.older) < 20
+
+
 def test_packing_is_best_fit_decreasing():
     draw = random.Random(1)
     lengths = sorted((draw.randint(1, 40) for _ in range(500)), reverse=True)
